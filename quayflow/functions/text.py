@@ -104,11 +104,33 @@ def utf8_bytes(text: Column | str) -> Column:
     return F.octet_length(_col(text))
 
 
-def header_time(records: Column | str) -> Column:
-    """Field 5 of a leading ``00`` record as a UTC timestamp, when it is 12 digits
-    forming a valid ``yyyyMMddHHmm`` time; otherwise NULL."""
+def header_parts(records: Column | str) -> Column:
+    """Field 5 of a leading ``00`` record when it is 12 digits, else NULL."""
     recs = _col(records)
     first = F.get(recs, 0)
     raw_time = F.get(record_fields(first), 5)
     ok = (record_tag(first) == "00") & raw_time.rlike(r"^[0-9]{12}$")
-    return F.when(ok, F.try_to_timestamp(raw_time, F.lit("yyyyMMddHHmm")))
+    return F.when(ok, raw_time)
+
+
+def _utc_time(digits: Column, with_minutes: bool = True) -> Column:
+    def part(start: int, length: int) -> Column:
+        return F.substring(digits, start, length).cast("int")
+
+    minutes = part(11, 2) if with_minutes else F.lit(0)
+    return F.try_make_timestamp(
+        part(1, 4), part(5, 2), part(7, 2), part(9, 2), minutes, F.lit(0), F.lit("UTC")
+    )
+
+
+def header_time(records: Column | str) -> Column:
+    """The header time as a UTC instant: field 5 of a leading ``00`` record when
+    it is 12 digits forming a valid ``yyyyMMddHHmm`` time; otherwise NULL.
+    Built from its digits in UTC, so the session time zone does not matter."""
+    return _utc_time(header_parts(records))
+
+
+def header_hour(records: Column | str) -> Column:
+    """The header time truncated to its UTC hour (NULL when there is none)."""
+    digits = header_parts(records)
+    return F.when(_utc_time(digits).isNotNull(), _utc_time(digits, with_minutes=False))

@@ -58,12 +58,18 @@ def pass_rows(messages: DataFrame, rules: Rules, keep: list[str] | None = None)
     factor cells concatenated and ``dispatch_key`` that text read as an integer.
     """
     keep = keep or []
-    msgs = with_records(messages)
+    msgs = with_records(messages).where(F.col("msg_type").isin(list(rules.by_type)))
+    # the kept fields of each distinct record selection, computed once per message
+    selections = sorted({p.records for rs in rules.by_type.values() for p in rs.passes})
+    sel_col = {tags: f"_fields_{i}" for i, tags in enumerate(selections)}
+    msgs = msgs.select(
+        "*", *[flatten_fields(F.col("records"), tags).alias(name) for tags, name in sel_col.items()]
+    )
     per_type = {}
     for t, rs in rules.by_type.items():
         structs = []
         for p in rs.passes:
-            flds = flatten_fields(F.col("records"), p.records)
+            flds = F.col(sel_col[p.records])
             n = F.size(flds)
             ok = n == F.lit(p.width)
             cells = F.array(*[cell(flds, F.col("text"), i, p.width) for i in p.cells])
@@ -84,7 +90,7 @@ def pass_rows(messages: DataFrame, rules: Rules, keep: list[str] | None = None)
                 )
             )
         per_type[t] = F.array(*structs)
-    exploded = msgs.where(F.col("msg_type").isin(list(rules.by_type))).select(
+    exploded = msgs.select(
         "msg_seq", "msg_type", *keep, F.explode(_type_case(rules, per_type)).alias("p")
     )
     return exploded.select(

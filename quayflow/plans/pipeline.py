@@ -179,9 +179,19 @@ class Pipeline:
         out = dense_ids(ch, ["msg_seq", "pass_no", "case_no"], self.splits, 1, "id")
         return out.select("id", "msg_seq", "msg_type", "vslname", "content")
 
-    def rejects(self) -> DataFrame:
-        """Refused messages and changes with their reasons."""
+    def inserted_rows(self, target: str) -> DataFrame:
+        """An insert-only target: one row per accepted insert, ids from 1 in change order."""
+        tgt = self.rules.targets[target]
+        ch = self.changes.where(
+            (F.col("target") == target) & F.col("accepted") & (F.col("action") == "insert")
+        ).select("msg_seq", "pass_no", "case_no", *[set_value(c).alias(c) for c in tgt.column_names])
+        out = dense_ids(ch, ["msg_seq", "pass_no", "case_no"], self.splits, 1, tgt.id)
+        return out.select(F.col(tgt.id), "msg_seq", *typed_columns(tgt))
+
+    def rejects(self, with_type: bool = False) -> DataFrame:
+        """Refused messages and changes with their reasons (and type, if asked)."""
         short = self.messages.where(too_short("raw", "text")).select(
+            "msg_type",
             "msg_seq",
             F.lit(None).cast("int").alias("pass_no"),
             F.lit(None).cast("int").alias("case_no"),
@@ -206,6 +216,7 @@ class Pipeline:
             .when(F.col("keyed") & ~has_case, F.lit("no_rule"))
         )
         pass_rejects = p.select(
+            "msg_type",
             "msg_seq",
             "pass_no",
             F.lit(None).cast("int").alias("case_no"),
@@ -213,14 +224,10 @@ class Pipeline:
             "raw",
         ).where(F.col("reason").isNotNull())
         constraint = self.changes.where(~F.col("accepted")).select(
-            "msg_seq", "pass_no", "case_no", F.lit("constraint").alias("reason"), "raw"
+            "msg_type", "msg_seq", "pass_no", "case_no", F.lit("constraint").alias("reason"), "raw"
         )
-        return short.unionByName(pass_rejects).unionByName(constraint)
-
-    def rejects_with_type(self) -> DataFrame:
-        """Rejects with the message type (NULL for too-short messages)."""
-        types = self.messages.select("msg_seq", "msg_type")
-        return self.rejects().join(types, "msg_seq", "left")
+        out = short.unionByName(pass_rejects).unionByName(constraint)
+        return out if with_type else out.drop("msg_type")
 
 
 def empty_rejects(spark: SparkSession) -> DataFrame:
