@@ -33,6 +33,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -426,7 +427,7 @@ def _compose_schema(sm: StateMachine) -> T.StructType:
 def _make_compose(sm: StateMachine):
     S, C = sm.n_states, len(sm.tracked)
 
-    def compose(summ: pd.DataFrame, base: pd.DataFrame) -> pd.DataFrame:
+    def compose(summ: pd.DataFrame) -> pd.DataFrame:
         if len(summ) == 0:
             return pd.DataFrame(columns=["key", "chunk", "cnt_in", "suf_end", "suf_has", "suf_val"])
         summ = summ.sort_values("chunk")
@@ -436,9 +437,8 @@ def _make_compose(sm: StateMachine):
         has = np.stack([np.asarray(x, bool).reshape(S, C) for x in summ["s_has"]])
         vals = np.stack([np.asarray(x, object).reshape(S, C) for x in summ["s_val"]])
         cnt_end = np.stack([np.asarray(x, np.int64) for x in summ["s_cnt"]])
-        base_cnt = np.zeros(S, np.int64)
-        if len(base):
-            np.add.at(base_cnt, base["s0"].to_numpy(np.int64), base["n"].to_numpy(np.int64))
+        first_base = summ["base_cnt"].iloc[0]
+        base_cnt = np.zeros(S, np.int64) if first_base is None else np.asarray(first_base, np.int64)
         cnt_in = np.zeros((K, S), np.int64)
         cnt_in[0] = base_cnt
         for b in range(K - 1):
@@ -525,6 +525,9 @@ def apply_ordered_changes(
     S, C = sm.n_states, len(sm.tracked)
     n = n_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     in_cols = changes.columns
+    # the range partitioner samples its input before shuffling it; keep the log
+    # so the sample and the shuffle read it once (spills to disk when large)
+    changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = changes.repartitionByRange(n, "key", "msg_seq", "pass_no", "case_no").sortWithinPartitions(
         "key", "msg_seq", "pass_no", "case_no"
     )
@@ -532,23 +535,48 @@ def apply_ordered_changes(
     p1 = ranged.mapInPandas(_make_pass1(sm, in_cols), schema)
     # a reliable checkpoint fixes the chunk numbering and survives executor loss
     p1 = p1.checkpoint(eager=True)
+    changes.unpersist()
 
     summaries = p1.where(F.col("kind") == "S").select("key", "chunk", "s_end", "s_has", "s_val", "s_cnt")
     if base is not None:
         base_state = base.withColumn(
             "s0", sm.state_of({g: F.col(g).cast("string") for g in sm.guard_cols})
         )
-        base_counts = base_state.groupBy(F.col(sm.target.key).alias("key"), "s0").agg(
-            F.count(F.lit(1)).alias("n")
+        # guard-state counts of existing rows per key; partial aggregation first
+        base_counts = base_state.groupBy(F.col(sm.target.key).alias("key")).agg(
+            F.array(*[F.count(F.when(F.col("s0") == s, F.lit(1))) for s in range(S)]).alias("base_cnt")
         )
+        summaries = summaries.join(base_counts, "key", "left")
     else:
         base_state = None
-        base_counts = spark.createDataFrame([], "key string, s0 int, n long")
-    composed = (
-        summaries.groupBy("key")
-        .cogroup(base_counts.groupBy("key"))
+        summaries = summaries.withColumn("base_cnt", F.lit(None).cast("array<long>"))
+    # A key spans several chunks only where a range boundary cuts it: at most one
+    # key per boundary.  Only those keys need the sequential composition.
+    spans = summaries.groupBy("key").agg(F.count(F.lit(1)).alias("_chunks"))
+    multi = spans.where(F.col("_chunks") > 1).select("key")
+    composed_multi = (
+        summaries.join(multi, "key", "left_semi")
+        .groupBy("key")
         .applyInPandas(_make_compose(sm), _compose_schema(sm))
     )
+    single = summaries.join(multi, "key", "left_anti")
+    no_suffix = single.select(
+        "key",
+        "chunk",
+        F.col("base_cnt").alias("cnt_in"),
+        F.lit(None).cast("array<int>").alias("suf_end"),
+        F.lit(None).cast("array<boolean>").alias("suf_has"),
+        F.lit(None).cast("array<string>").alias("suf_val"),
+    )
+    whole = single.select(
+        "key",
+        F.lit(-1).cast("long").alias("chunk"),
+        F.lit(None).cast("array<long>").alias("cnt_in"),
+        F.col("s_end").alias("suf_end"),
+        F.col("s_has").alias("suf_has"),
+        F.col("s_val").alias("suf_val"),
+    )
+    composed = composed_multi.unionByName(no_suffix).unionByName(whole)
 
     def idx(col_state: Column, k: int) -> Column:
         return col_state * F.lit(C) + F.lit(k)

@@ -65,3 +65,22 @@ def dense_ids(
     start_col = start if isinstance(start, Column) else F.lit(start)
     out = out.withColumn(id_col, (start_col + F.col("_off") + F.col("_rn") - 1).cast("long"))
     return out.drop("_bucket", "_off", "_rn")
+
+
+def string_splits(df: DataFrame, column: str, n_buckets: int, sample_per_bucket: int = 64) -> list:
+    """Cut points for a text column, from a bounded random sample of its values."""
+    n_buckets = max(1, min(int(n_buckets), MAX_BUCKETS))
+    if n_buckets == 1:
+        return []
+    total = df.count()
+    if total == 0:
+        return []
+    want = n_buckets * sample_per_bucket
+    fraction = min(1.0, want / total)
+    sample = sorted(
+        r[0] for r in df.select(column).sample(fraction=fraction, seed=17).collect() if r[0] is not None
+    )
+    if not sample:
+        return []
+    cuts = [sample[min(len(sample) - 1, (i * len(sample)) // n_buckets)] for i in range(1, n_buckets)]
+    return sorted(set(cuts))

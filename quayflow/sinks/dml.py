@@ -1,0 +1,173 @@
+"""Ordered inserts and updates applied to a live relational table from executors.
+
+Changes are hash-partitioned by key and sorted within each partition, so every
+key's changes run in order on one connection.  Each partition applies its
+statements (with bound values, never spliced into SQL text) in one transaction
+that also records ``(batch_id, partition)`` in a marker table; a replayed batch
+finds its marker and changes nothing.  The partition count is fixed, so a replay
+partitions exactly as the first attempt did.
+
+The connection here is SQLite (an embedded, file-based database), reached by
+every executor on the same machine; a cluster would pass a DB-API connection
+factory for a shared database with the same statements.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from quayflow.plans.rules import Rules, Target, iter_cases
+
+
+@dataclass(frozen=True)
+class Statement:
+    sql: str
+    set_cols: tuple[str, ...]
+    guard_vals: tuple
+
+
+def compile_statements(rules: Rules, target: str, cases: list[tuple[str, int, int]]) -> dict[int, Statement]:
+    """Parameterised UPDATE statements for the target's update cases, by index."""
+    tgt = rules.targets[target]
+    by_id = {(t, p.pass_no, c.case_no): c for t, p, c in iter_cases(rules)}
+    out = {}
+    for i, key in enumerate(cases):
+        c = by_id[key]
+        set_cols = tuple(col for col in tgt.column_names if col in c.set)
+        guards = [(col, src.literal) for col, src in c.match.items() if col != tgt.key]
+        where = " AND ".join([f"{tgt.key} = ?"] + [f"{col} = ?" for col, _ in guards])
+        sql = f"UPDATE {target} SET {', '.join(f'{col} = ?' for col in set_cols)} WHERE {where}"
+        out[i] = Statement(sql, set_cols, tuple(_typed(tgt, col, v) for col, v in guards))
+    return out
+
+
+def _typed(tgt: Target, col: str, v):
+    if v is None:
+        return None
+    return int(v) if tgt.column(col).type == "int" else v
+
+
+def create_database(db_path: str, target: Target) -> None:
+    """Create the target table and the applied-batch marker table."""
+    import sqlite3
+
+    cols = [f"{target.id} INTEGER PRIMARY KEY"]
+    for c in target.columns:
+        t = "INTEGER" if c.type == "int" else "TEXT"
+        cols.append(f"{c.name} {t}{' NOT NULL' if c.not_null else ''}")
+    conn = sqlite3.connect(db_path)
+    try:
+        conn.execute(f"CREATE TABLE IF NOT EXISTS {target.name} ({', '.join(cols)})")
+        conn.execute("CREATE TABLE IF NOT EXISTS applied_batches (batch_id INTEGER, part INTEGER, PRIMARY KEY (batch_id, part))")
+        conn.commit()
+    finally:
+        conn.close()
+
+
+def load_rows(rows: DataFrame, db_path: str, target: Target) -> None:
+    """Insert existing rows from the executors, one transaction per partition."""
+    cols = [target.id] + target.column_names
+    sql = f"INSERT INTO {target.name} ({', '.join(cols)}) VALUES ({', '.join('?' * len(cols))})"
+
+    def run(it):
+        import sqlite3
+
+        conn = sqlite3.connect(db_path, timeout=300)
+        try:
+            conn.executemany(sql, ([r[c] for c in cols] for r in it))
+            conn.commit()
+        finally:
+            conn.close()
+
+    rows.select(*cols).foreachPartition(run)
+
+
+def apply_changes(
+    log: DataFrame,
+    db_path: str,
+    target: Target,
+    statements: dict[int, Statement],
+    batch_id: int,
+    partitions: int,
+) -> None:
+    """Apply a change log (inserts with ids, updates by case index) in key order."""
+    ordered = log.repartition(partitions, "key").sortWithinPartitions("key", "msg_seq", "pass_no", "case_no")
+    ins_cols = [target.id] + target.column_names
+    int_cols = {c.name for c in target.columns if c.type == "int"}
+
+    def value(r, col):
+        v = r[col]
+        return int(v) if (v is not None and col in int_cols) else v
+
+    def run(it):
+        import sqlite3
+
+        from pyspark import TaskContext
+
+        part = TaskContext.get().partitionId()
+        conn = sqlite3.connect(db_path, timeout=300, isolation_level=None)
+        try:
+            conn.execute("BEGIN IMMEDIATE")
+            done = conn.execute(
+                "SELECT 1 FROM applied_batches WHERE batch_id = ? AND part = ?", (batch_id, part)
+            ).fetchone()
+            if done:
+                conn.execute("ROLLBACK")
+                return
+            for r in it:
+                if r["is_insert"]:
+                    cols = [c for c in ins_cols if c == target.id or r[c] is not None]
+                    conn.execute(
+                        f"INSERT INTO {target.name} ({', '.join(cols)}) VALUES ({', '.join('?' * len(cols))})",
+                        [value(r, c) for c in cols],
+                    )
+                elif r["key"] is not None:
+                    st = statements[r["upd"]]
+                    conn.execute(st.sql, [value(r, c) for c in st.set_cols] + [r["key"], *st.guard_vals])
+            conn.execute("INSERT INTO applied_batches VALUES (?, ?)", (batch_id, part))
+            conn.execute("COMMIT")
+        except Exception:
+            conn.execute("ROLLBACK")
+            raise
+        finally:
+            conn.close()
+
+    ordered.foreachPartition(run)
+
+
+def read_back(spark: SparkSession, db_path: str, target: Target, partitions: int) -> DataFrame:
+    """Read the table back in parallel: task k reads the rows with ``id % n = k``."""
+    schema = T.StructType(
+        [T.StructField(target.id, T.LongType())]
+        + [
+            T.StructField(c.name, T.IntegerType() if c.type == "int" else T.StringType())
+            for c in target.columns
+        ]
+    )
+    cols = [target.id] + target.column_names
+
+    def read(batches):
+        import sqlite3
+
+        for b in batches:
+            for k in b["id"]:
+                conn = sqlite3.connect(db_path, timeout=300)
+                try:
+                    rows = conn.execute(
+                        f"SELECT {', '.join(cols)} FROM {target.name} WHERE {target.id} % ? = ?",
+                        (partitions, int(k)),
+                    ).fetchall()
+                finally:
+                    conn.close()
+                df = pd.DataFrame(rows, columns=cols)
+                for c in target.columns:
+                    if c.type == "int":
+                        df[c.name] = df[c.name].astype("Int32")
+                df[target.id] = df[target.id].astype("Int64")
+                yield df
+
+    return spark.range(0, partitions, 1, partitions).mapInPandas(read, schema)
