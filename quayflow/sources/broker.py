@@ -30,10 +30,18 @@ def read_broker_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_broker_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None):
-    """The same records as a file stream (new Parquet files are new records)."""
+    """The same records as a file stream: every new Parquet file is new records.
+
+    ``path`` is the folder the broker table's files land in; a single file is
+    streamed through its folder with a name filter."""
     reader = spark.readStream.schema(EDI_MESSAGES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
     return reader.parquet(path)
 
 
