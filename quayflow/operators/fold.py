@@ -285,7 +285,8 @@ def run_chunks(
     pos = np.maximum.accumulate(pos, axis=1)
     st = np.take_along_axis(marker, np.maximum(pos, 0), axis=1)
 
-    upd_rows = np.flatnonzero(is_upd)
+    # every update is reported; one without a key matches nothing
+    upd_rows = np.flatnonzero(~is_insert)
     if len(upd_rows):
         hit = app[upd_rows[None, :], st[:, upd_rows]]  # (S, n_upd)
         weights = (np.int64(1) << np.arange(S, dtype=np.int64))[:, None]

@@ -47,6 +47,7 @@ class Pipeline:
     broker: DataFrame
     rules: Rules
     n_id_buckets: int | None = None
+    fold_partitions: int | None = None
     _cache: dict = field(default_factory=dict)
 
     @classmethod
@@ -59,7 +60,11 @@ class Pipeline:
     def port_call_pipeline(self) -> Pipeline:
         """The same run restricted to the message types that feed ``port_calls``."""
         return Pipeline(
-            self.spark, self.broker, self.rules.restrict(self.rules.types_for_target(PORT_CALLS))
+            self.spark,
+            self.broker,
+            self.rules.restrict(self.rules.types_for_target(PORT_CALLS)),
+            self.n_id_buckets,
+            self.fold_partitions,
         )
 
     # --- shared inputs ------------------------------------------------------------
@@ -143,7 +148,7 @@ class Pipeline:
                 top = base.agg(F.max(sm.target.id)).first()[0]
                 start = int(top or 0) + 1
             log = self.target_log(target, start, actions, changes)
-            self._cache[key] = apply_ordered_changes(log, sm, base)
+            self._cache[key] = apply_ordered_changes(log, sm, base, self.fold_partitions)
         return self._cache[key]
 
     # --- outputs ------------------------------------------------------------------
