@@ -392,16 +392,16 @@ def _with_header(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_messages(spark: SparkSession, data_dir: str, minutes: int = 60) -> DataFrame:
     """Messages that reached the broker more than ``minutes`` after their header time."""
     m = _with_header(spark, data_dir)
-    lag_s = F.unix_seconds("received_at") - F.unix_seconds("header_at")
-    return m.where(lag_s > minutes * 60).select(
-        "msg_seq", "msg_type", F.floor(lag_s / 60).cast("long").alias("lag_minutes")
+    lag_us = F.unix_micros("received_at") - F.unix_micros("header_at")
+    return m.where(lag_us > F.lit(minutes * 60 * 1_000_000)).select(
+        "msg_seq", "msg_type", F.floor(lag_us / F.lit(60_000_000)).cast("long").alias("lag_minutes")
     )
 
 
 def arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p50/p90/p99 of arrival delay (seconds) per type; exact counts."""
     m = _with_header(spark, data_dir).where(F.col("header_at").isNotNull())
-    lag = (F.unix_seconds("received_at") - F.unix_seconds("header_at")).cast("double")
+    lag = (F.unix_micros("received_at") - F.unix_micros("header_at")) / F.lit(1_000_000.0)
     q = F.percentile_approx(lag, [0.5, 0.9, 0.99], 10000)
     g = m.groupBy("msg_type").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return g.select(
