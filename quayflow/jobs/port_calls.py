@@ -67,6 +67,7 @@ def run_port_calls_load(pipeline: Pipeline, out_dir: str) -> dict[str, str]:
     )
     pipeline.archive().write.mode("overwrite").parquet(paths["message_archive"])
     pipeline.rejects().write.mode("overwrite").parquet(paths["rejects"])
+    pipeline.release()
     return paths
 
 

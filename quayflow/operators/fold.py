@@ -92,6 +92,24 @@ class StateMachine:
             expr = expr + comp * F.lit(st)
         return expr.cast("int")
 
+    def state_sql(self, values: dict[str, str]) -> str:
+        """SQL text of ``state_of`` (values given as SQL expressions)."""
+        terms = []
+        for g, st in zip(self.guard_cols, self.strides()):
+            lits = self.literals[g]
+            whens = " ".join(f"WHEN {values[g]} = '{v}' THEN {i}" for i, v in enumerate(lits))
+            terms.append(f"(CASE {whens} ELSE {len(lits)} END) * {st}")
+        return "CAST(" + (" + ".join(terms) or "0") + " AS INT)"
+
+    def guard_sql(self, g: str, state: str, original: str) -> str:
+        """SQL text of ``guard_value``."""
+        i = self.guard_cols.index(g)
+        st = self.strides()[i]
+        lits = self.literals[g]
+        comp = f"pmod(CAST(floor(({state}) / {st}) AS INT), {len(lits) + 1})"
+        whens = " ".join(f"WHEN {k} THEN '{v}'" for k, v in enumerate(lits))
+        return f"CASE {comp} {whens} ELSE {original} END"
+
     def guard_value(self, g: str, state: Column, original: Column) -> Column:
         """A guard column's value in ``state``: its literal, or the original value."""
         i = self.guard_cols.index(g)
@@ -485,28 +503,6 @@ class FoldResult:
     updates: DataFrame  # one row per applied update with rows_matched
 
 
-def _final_columns(sm: StateMachine, state: Column, has_val) -> list[Column]:
-    out = []
-    for col in sm.target.column_names:
-        if col in sm.guard_cols:
-            out.append(sm.guard_value(col, state, F.col(col)).alias(col))
-        elif col in sm.tracked:
-            out.append(has_val(col).alias(col))
-        else:
-            out.append(F.col(col).alias(col))
-    return out
-
-
-def _sum_hits(mask: Column, cnt: Column, S: int) -> Column:
-    terms = F.transform(
-        F.sequence(F.lit(0), F.lit(S - 1)),
-        lambda s: F.when(
-            mask.bitwiseAND(F.pow(F.lit(2), s).cast("long")) != 0, F.get(cnt, s)
-        ).otherwise(F.lit(0)),
-    )
-    return F.aggregate(terms, F.lit(0).cast("long"), lambda acc, x: acc + x)
-
-
 def apply_ordered_changes(
     changes: DataFrame,
     sm: StateMachine,
@@ -538,103 +534,88 @@ def apply_ordered_changes(
     p1 = p1.checkpoint(eager=True)
     changes.unpersist()
 
-    summaries = p1.where(F.col("kind") == "S").select("key", "chunk", "s_end", "s_has", "s_val", "s_cnt")
+    summaries = p1.where("kind = 'S'").selectExpr("key", "chunk", "s_end", "s_has", "s_val", "s_cnt")
+    key = sm.target.key
     if base is not None:
-        base_state = base.withColumn(
-            "s0", sm.state_of({g: F.col(g).cast("string") for g in sm.guard_cols})
-        )
+        state0 = sm.state_sql({g: f"CAST({g} AS STRING)" for g in sm.guard_cols})
+        base_state = base.selectExpr("*", f"{state0} AS s0")
         # guard-state counts of existing rows per key; partial aggregation first
-        base_counts = base_state.groupBy(F.col(sm.target.key).alias("key")).agg(
-            F.array(*[F.count(F.when(F.col("s0") == s, F.lit(1))) for s in range(S)]).alias("base_cnt")
-        )
+        counts = ", ".join(f"count(CASE WHEN s0 = {st} THEN 1 END)" for st in range(S))
+        base_counts = base_state.groupBy(F.col(key).alias("key")).agg(F.expr(f"array({counts})").alias("base_cnt"))
         summaries = summaries.join(base_counts, "key", "left")
     else:
         base_state = None
-        summaries = summaries.withColumn("base_cnt", F.lit(None).cast("array<long>"))
+        summaries = summaries.selectExpr("*", "CAST(NULL AS ARRAY<BIGINT>) AS base_cnt")
     # A key spans several chunks only where a range boundary cuts it: at most one
     # key per boundary.  Only those keys need the sequential composition.
-    spans = summaries.groupBy("key").agg(F.count(F.lit(1)).alias("_chunks"))
-    multi = spans.where(F.col("_chunks") > 1).select("key")
+    spans = summaries.groupBy("key").agg(F.expr("count(1) AS _chunks"))
+    multi = spans.where("_chunks > 1").select("key")
     composed_multi = (
         summaries.join(multi, "key", "left_semi")
         .groupBy("key")
         .applyInPandas(_make_compose(sm), _compose_schema(sm))
     )
     single = summaries.join(multi, "key", "left_anti")
-    no_suffix = single.select(
+    no_suffix = single.selectExpr(
         "key",
         "chunk",
-        F.col("base_cnt").alias("cnt_in"),
-        F.lit(None).cast("array<int>").alias("suf_end"),
-        F.lit(None).cast("array<boolean>").alias("suf_has"),
-        F.lit(None).cast("array<string>").alias("suf_val"),
+        "base_cnt AS cnt_in",
+        "CAST(NULL AS ARRAY<INT>) AS suf_end",
+        "CAST(NULL AS ARRAY<BOOLEAN>) AS suf_has",
+        "CAST(NULL AS ARRAY<STRING>) AS suf_val",
     )
-    whole = single.select(
+    whole = single.selectExpr(
         "key",
-        F.lit(-1).cast("long").alias("chunk"),
-        F.lit(None).cast("array<long>").alias("cnt_in"),
-        F.col("s_end").alias("suf_end"),
-        F.col("s_has").alias("suf_has"),
-        F.col("s_val").alias("suf_val"),
+        "CAST(-1 AS BIGINT) AS chunk",
+        "CAST(NULL AS ARRAY<BIGINT>) AS cnt_in",
+        "s_end AS suf_end",
+        "s_has AS suf_has",
+        "s_val AS suf_val",
     )
     composed = composed_multi.unionByName(no_suffix).unionByName(whole)
 
-    def idx(col_state: Column, k: int) -> Column:
-        return col_state * F.lit(C) + F.lit(k)
-
-    # inserted rows: chunk-local result, then everything after the chunk
-    ins = p1.where(F.col("kind") == "I").join(composed, ["key", "chunk"], "left")
-    e = F.col("end_state")
-    final_state = F.coalesce(F.get(F.col("suf_end"), e), e)
-
-    def ins_val(col: str) -> Column:
-        k = sm.tracked.index(col)
-        sh = F.coalesce(F.get(F.col("suf_has"), idx(e, k)), F.lit(False))
-        sv = F.get(F.col("suf_val"), idx(e, k))
-        return F.when(sh, sv).when(F.col(f"_has_{col}"), F.col(f"_val_{col}")).otherwise(F.col(col))
+    def finals(state_in: str, own_has, own_val) -> list[str]:
+        """Final target columns: ``state_in`` is the state entering what follows
+        (the suffix summary in ``suf_*``); tracked columns take the suffix's last
+        assignment, else the chunk-local one, else the row's own value."""
+        state = f"coalesce(get(suf_end, {state_in}), {state_in})"
+        out = []
+        for col in sm.target.column_names:
+            if col in sm.guard_cols:
+                out.append(f"{sm.guard_sql(col, state, f'CAST({col} AS STRING)')} AS {col}")
+            elif col in sm.tracked:
+                k = sm.tracked.index(col)
+                pos = f"{state_in} * {C} + {k}"
+                expr = f"CASE WHEN coalesce(get(suf_has, {pos}), false) THEN get(suf_val, {pos})"
+                if own_has is not None:
+                    expr += f" WHEN {own_has(col)} THEN {own_val(col)}"
+                out.append(f"{expr} ELSE {col} END AS {col}")
+            else:
+                out.append(col)
+        return out
 
     extra = [c for c in in_cols if c not in sm.target.column_names and c not in CHANGE_COLUMNS]
-    inserted = ins.select(
-        "key", "msg_seq", "pass_no", "case_no", *extra, *_final_columns(sm, final_state, ins_val)
+    # inserted rows: chunk-local result, then everything after the chunk
+    ins = p1.where("kind = 'I'").join(composed, ["key", "chunk"], "left")
+    inserted = ins.selectExpr(
+        "key", "msg_seq", "pass_no", "case_no", *extra,
+        *finals("end_state", lambda c: f"_has_{c}", lambda c: f"_val_{c}"),
     )
 
     existing = None
     if base_state is not None:
-        full = composed.where(F.col("chunk") == -1).select(
-            F.col("key").alias("_k"), "suf_end", "suf_has", "suf_val"
-        )
-        b = base_state.join(full, base_state[sm.target.key] == full["_k"], "left")
-        e0 = F.col("s0")
-        bstate = F.coalesce(F.get(F.col("suf_end"), e0), e0)
-
-        def base_val(col: str) -> Column:
-            k = sm.tracked.index(col)
-            sh = F.coalesce(F.get(F.col("suf_has"), idx(e0, k)), F.lit(False))
-            return F.when(sh, F.get(F.col("suf_val"), idx(e0, k))).otherwise(F.col(col))
-
-        existing = b.select(
-            sm.target.id,
-            *[
-                (
-                    sm.guard_value(c, bstate, F.col(c).cast("string")).alias(c)
-                    if c in sm.guard_cols
-                    else base_val(c).alias(c)
-                    if c in sm.tracked
-                    else F.col(c).alias(c)
-                )
-                for c in sm.target.column_names
-            ],
-        )
-
-    upd = p1.where(F.col("kind") == "U").join(composed, ["key", "chunk"], "left")
-    matched = F.col("matched_in") + F.coalesce(_sum_hits(F.col("hitmask"), F.col("cnt_in"), S), F.lit(0))
-    updates = upd.select(
-        "key",
-        "msg_seq",
-        "pass_no",
-        "case_no",
-        *extra,
-        *[F.col(c) for c in sm.tracked],
-        matched.alias("rows_matched"),
+        full = composed.where("chunk = -1").selectExpr("key AS _k", "suf_end", "suf_has", "suf_val")
+        b = base_state.join(full, base_state[key] == full["_k"], "left")
+        existing = b.selectExpr(sm.target.id, *finals("s0", None, None))
+
+    upd = p1.where("kind = 'U'").join(composed, ["key", "chunk"], "left")
+    # rows matched = chunk-local rows + rows entering the chunk in a hit state
+    hits = (
+        f"aggregate(sequence(0, {S - 1}), CAST(0 AS BIGINT), (acc, st) -> acc + "
+        f"CASE WHEN hitmask & shiftleft(CAST(1 AS BIGINT), st) <> 0 THEN coalesce(get(cnt_in, st), 0) ELSE 0 END)"
+    )
+    updates = upd.selectExpr(
+        "key", "msg_seq", "pass_no", "case_no", *extra, *sm.tracked,
+        f"matched_in + {hits} AS rows_matched",
     )
     return FoldResult(inserted, existing, updates)

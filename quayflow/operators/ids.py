@@ -26,19 +26,30 @@ def quantile_splits(df: DataFrame, column: str, n_buckets: int) -> list[int]:
     return sorted({int(q) for q in qs})
 
 
-def bucket_of(col: Column, splits: Sequence[int]) -> Column:
-    """Index of the bucket holding ``col``: a binary search over the cut points,
-    built as nested comparisons so it stays in generated code."""
+def _literal(v) -> str:
+    if isinstance(v, str):
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return str(int(v))
 
-    def build(lo: int, hi: int) -> Column:
+
+def bucket_sql(col: str, splits: Sequence) -> str:
+    """SQL text of the bucket index of ``col``: a binary search over the cut
+    points, as nested comparisons that stay in generated code."""
+
+    def build(lo: int, hi: int) -> str:
         if lo == hi:
-            return F.lit(lo)
+            return str(lo)
         mid = (lo + hi) // 2
-        return F.when(col < F.lit(splits[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
+        return f"CASE WHEN {col} < {_literal(splits[mid])} THEN {build(lo, mid)} ELSE {build(mid + 1, hi)} END"
 
     return build(0, len(splits))
 
 
+def bucket_of(column: str, splits: Sequence) -> Column:
+    """Index of the bucket holding a column's value (see ``bucket_sql``)."""
+    return F.expr(bucket_sql(f"`{column}`", splits))
+
+
 def dense_ids(
     df: DataFrame,
     order_cols: Sequence[str],
@@ -50,7 +61,7 @@ def dense_ids(
     """Number rows from ``start`` without gaps in ``order_cols`` order (per
     ``group_cols``).  The order columns must identify a row."""
     group_cols = list(group_cols)
-    d = df.withColumn("_bucket", bucket_of(F.col(order_cols[0]), splits))
+    d = df.withColumn("_bucket", bucket_of(order_cols[0], splits))
     counts = d.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1

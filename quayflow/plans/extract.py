@@ -49,6 +49,29 @@ def _type_case(rules: Rules, per_type: dict[str, Column]) -> Column:
     return expr if expr is not None else F.lit(None)
 
 
+def _q(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _tags(tags) -> str:
+    return ", ".join(_q(t) for t in tags)
+
+
+def sql_flatten_fields(records: str, tags) -> str:
+    """SQL text of ``functions.text.flatten_fields`` (fields of the kept records)."""
+    return (
+        f"flatten(transform(filter({records}, r -> substring(r, 1, 2) IN ({_tags(tags)})), "
+        f"r -> filter(split(regexp_replace(r, ':+$', ''), ':'), (x, i) -> i > 0)))"
+    )
+
+
+def _sql_case(branches: list[tuple[str, str]], default: str = "NULL") -> str:
+    if not branches:
+        return default
+    return "CASE " + " ".join(f"WHEN {c} THEN {v}" for c, v in branches) + f" ELSE {default} END"
+
+
 def pass_rows(messages: DataFrame, rules: Rules, keep: list[str] | None = None) -> DataFrame:
     """One row per (message, pass) for messages whose type has rules.
 
@@ -56,56 +79,61 @@ def pass_rows(messages: DataFrame, rules: Rules, keep: list[str] | None = None)
     pass width, ``cells`` holds the pass's projected cells (NULL unless the width
     matches; position ``width`` is the text with quotes doubled), ``key_text`` the
     factor cells concatenated and ``dispatch_key`` that text read as an integer.
+
+    The kept fields of each record selection are computed once per message; the
+    projections are written as SQL expressions so that a plan for any number of
+    types and passes is built in a few calls.
     """
     keep = keep or []
-    msgs = with_records(messages).where(F.col("msg_type").isin(list(rules.by_type)))
-    # the kept fields of each distinct record selection, computed once per message
+    types = list(rules.by_type)
+    msgs = with_records(messages).where(F.col("msg_type").isin(types))
     selections = sorted({p.records for rs in rules.by_type.values() for p in rs.passes})
     sel_col = {tags: f"_fields_{i}" for i, tags in enumerate(selections)}
-    msgs = msgs.select(
-        "*", *[flatten_fields(F.col("records"), tags).alias(name) for tags, name in sel_col.items()]
-    )
-    per_type = {}
+    msgs = msgs.selectExpr("*", *[f"{sql_flatten_fields('records', tags)} AS {name}" for tags, name in sel_col.items()])
+
+    def cell_sql(p, i):
+        if i == p.width:
+            return "replace(text, \"'\", \"''\")"
+        return f"get({sel_col[p.records]}, {i})"
+
+    structs = []
     for t, rs in rules.by_type.items():
-        structs = []
         for p in rs.passes:
-            flds = F.col(sel_col[p.records])
-            n = F.size(flds)
-            ok = n == F.lit(p.width)
-            cells = F.array(*[cell(flds, F.col("text"), i, p.width) for i in p.cells])
-            cells = F.when(ok, cells)
-            if p.factors:
-                key_text = F.concat(*[F.get(cells, i) for i in p.factors])
-            else:
-                key_text = F.lit(None).cast("string")
+            cells = "array(" + ", ".join(cell_sql(p, i) for i in p.cells) + ")"
+            n = f"size({sel_col[p.records]})"
             structs.append(
-                F.struct(
-                    F.lit(p.pass_no).alias("pass_no"),
-                    F.lit(p.width).alias("width"),
-                    n.alias("n_fields"),
-                    ok.alias("width_ok"),
-                    F.lit(bool(p.factors)).alias("keyed"),
-                    cells.alias("cells"),
-                    key_text.alias("key_text"),
+                (
+                    t,
+                    f"named_struct('pass_no', {p.pass_no}, 'width', {p.width}, 'n_fields', {n}, "
+                    f"'keyed', {'true' if p.factors else 'false'}, 'cells', {cells})",
                 )
             )
-        per_type[t] = F.array(*structs)
-    exploded = msgs.select(
-        "msg_seq", "msg_type", *keep, F.explode(_type_case(rules, per_type)).alias("p")
-    )
-    return exploded.select(
+    by_type = {}
+    for t, st in structs:
+        by_type.setdefault(t, []).append(st)
+    arr = _sql_case([(f"msg_type = {_q(t)}", "array(" + ", ".join(v) + ")") for t, v in by_type.items()])
+    exploded = msgs.selectExpr("msg_seq", "msg_type", *keep, f"explode({arr}) AS p")
+    key_branches = []
+    for t, rs in rules.by_type.items():
+        for p in rs.passes:
+            if p.factors:
+                parts = ", ".join(f"get(cells, {i})" for i in p.factors)
+                key_branches.append((f"msg_type = {_q(t)} AND pass_no = {p.pass_no}", f"concat({parts})"))
+    rows = exploded.selectExpr(
         "msg_seq",
         "msg_type",
         *keep,
-        "p.pass_no",
-        "p.width",
-        "p.n_fields",
-        "p.width_ok",
-        "p.keyed",
-        "p.cells",
-        "p.key_text",
-        F.when(F.col("p.key_text").rlike(INTEGER_PATTERN), F.col("p.key_text").try_cast("int"))
-        .alias("dispatch_key"),
+        "p.pass_no AS pass_no",
+        "p.width AS width",
+        "p.n_fields AS n_fields",
+        "p.n_fields = p.width AS width_ok",
+        "p.keyed AS keyed",
+        "CASE WHEN p.n_fields = p.width THEN p.cells END AS cells",
+    )
+    key_text = _sql_case(key_branches, "CAST(NULL AS STRING)")
+    return rows.selectExpr("*", f"{key_text} AS key_text").selectExpr(
+        "*",
+        f"CASE WHEN key_text RLIKE {_q(INTEGER_PATTERN)} THEN try_cast(key_text AS INT) END AS dispatch_key",
     )
 
 
@@ -117,19 +145,13 @@ def fired_cases(passes: DataFrame, rules: Rules) -> DataFrame:
     """
     cases = F.broadcast(case_table(passes.sparkSession, rules).alias("r"))
     p = passes.where("width_ok").alias("m")
-    cond = (
-        (F.col("m.msg_type") == F.col("r.msg_type"))
-        & (F.col("m.pass_no") == F.col("r.pass_no"))
-        & (~F.col("m.keyed") | (F.col("m.dispatch_key") == F.col("r.value")))
+    cond = F.expr(
+        "m.msg_type = r.msg_type AND m.pass_no = r.pass_no AND (NOT m.keyed OR m.dispatch_key = r.value)"
     )
     joined = p.join(cases, cond, "inner")
-    keep = [F.col(f"m.{c}") for c in passes.columns]
-    rule_cols = [
-        F.col(f"r.{c}")
-        for c in case_table_columns()
-        if c not in ("msg_type", "pass_no")
-    ]
-    return joined.select(*keep, *rule_cols)
+    keep = [f"m.{c}" for c in passes.columns]
+    rule_cols = [f"r.{c}" for c in case_table_columns() if c not in ("msg_type", "pass_no")]
+    return joined.selectExpr(*keep, *rule_cols)
 
 
 def case_table_columns() -> list[str]:
@@ -138,14 +160,6 @@ def case_table_columns() -> list[str]:
     return [f.name for f in CASE_TABLE_SCHEMA.fields]
 
 
-def _source_value(kind: Column, idx: Column, lit: Column) -> Column:
-    return (
-        F.when(kind == "cell", F.get(F.col("cells"), idx))
-        .when(kind == "lit", lit)
-        .when(kind == "raw", F.col("text"))
-    )
-
-
 def change_rows(fired: DataFrame) -> DataFrame:
     """Turn fired cases into change rows with normalised values and constraint results.
 
@@ -156,38 +170,37 @@ def change_rows(fired: DataFrame) -> DataFrame:
     ``max_bytes`` (UTF-8 bytes).  ``key_val`` is the value of the target key the
     change is about: the set key for inserts, the matched key cell for updates.
     """
-    raw_vals = F.transform(
-        F.arrays_zip("set_kind", "set_idx", "set_lit"),
-        lambda z: _source_value(z["set_kind"], z["set_idx"], z["set_lit"]),
+    raw_vals = (
+        "transform(arrays_zip(set_kind, set_idx, set_lit), z -> CASE "
+        "WHEN z.set_kind = 'cell' THEN get(cells, z.set_idx) "
+        "WHEN z.set_kind = 'lit' THEN z.set_lit "
+        "WHEN z.set_kind = 'raw' THEN text END)"
     )
-    df = fired.withColumn("_raw_vals", raw_vals)
-    norm = F.transform(
-        F.arrays_zip(F.col("_raw_vals").alias("v"), F.col("set_type").alias("t")),
-        lambda z: F.when(
-            z["t"] == "int", parse_int(empty_as_null(z["v"])).cast("string")
-        ).otherwise(empty_as_null(z["v"])),
+    norm = (
+        f"zip_with({raw_vals}, set_type, (v, t) -> CASE WHEN t = 'int' THEN "
+        f"CAST(CASE WHEN nullif(v, '') RLIKE {_q(INTEGER_PATTERN)} "
+        f"THEN try_cast(nullif(v, '') AS INT) END AS STRING) "
+        f"ELSE nullif(v, '') END)"
     )
-    df = df.withColumn("set_vals", norm)
-    failed = F.filter(
-        F.transform(
-            F.arrays_zip("set_cols", "set_vals", "set_max", "set_notnull"),
-            lambda z: F.when(
-                (z["set_notnull"] & z["set_vals"].isNull())
-                | (z["set_max"].isNotNull() & (utf8_bytes(z["set_vals"]) > z["set_max"])),
-                z["set_cols"],
-            ),
-        ),
-        lambda x: x.isNotNull(),
+    df = fired.selectExpr("*", f"{norm} AS set_vals")
+    failed = (
+        "filter(transform(arrays_zip(set_cols, set_vals, set_max, set_notnull), z -> "
+        "CASE WHEN (z.set_notnull AND z.set_vals IS NULL) "
+        "OR (z.set_max IS NOT NULL AND octet_length(z.set_vals) > z.set_max) THEN z.set_cols END), "
+        "x -> x IS NOT NULL)"
     )
-    df = df.withColumn("failed", failed)
-    key_from_set = F.get(
-        F.col("set_vals"), F.array_position(F.col("set_cols"), F.col("key_col")).cast("int") - 1
+    key_val = (
+        "CASE WHEN action = 'insert' THEN get(set_vals, CAST(array_position(set_cols, key_col) AS INT) - 1) "
+        "ELSE nullif(get(cells, key_idx), '') END"
     )
-    key_from_match = empty_as_null(F.get(F.col("cells"), F.col("key_idx")))
-    df = df.withColumn(
-        "key_val", F.when(F.col("action") == "insert", key_from_set).otherwise(key_from_match)
-    )
-    return df.withColumn("accepted", F.size("failed") == 0).drop("_raw_vals")
+    df = df.selectExpr("*", f"{failed} AS failed", f"{key_val} AS key_val")
+    return df.selectExpr("*", "size(failed) = 0 AS accepted")
+
+
+def set_value_sql(col_name: str) -> str:
+    """SQL text of ``set_value``."""
+    pos = f"CAST(array_position(set_cols, '{col_name}') AS INT)"
+    return f"CASE WHEN {pos} > 0 THEN get(set_vals, {pos} - 1) END"
 
 
 def set_value(col_name: str) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 from quayflow.functions.text import too_short
 from quayflow.operators.fold import FoldResult, StateMachine, apply_ordered_changes, compile_state_machine
 from quayflow.operators.ids import dense_ids, quantile_splits
-from quayflow.plans.extract import change_rows, fired_cases, pass_rows, set_value
+from quayflow.plans.extract import change_rows, fired_cases, pass_rows, set_value, set_value_sql
 from quayflow.plans.rules import Rules, Target, load_rules
 from quayflow.sources.broker import distinct_messages, read_broker_table
 
@@ -67,6 +68,21 @@ class Pipeline:
             self.fold_partitions,
         )
 
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Persist an intermediate read by several branches of one job (memory,
+        spilling to disk; lost blocks are recomputed from lineage); ``release``
+        drops every kept frame."""
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._cache.setdefault("kept", []).append(kept)
+        # materialise now: branches that run concurrently would otherwise each
+        # compute the frame before the cache is filled
+        kept.count()
+        return kept
+
+    def release(self) -> None:
+        for df in self._cache.pop("kept", []):
+            df.unpersist()
+
     # --- shared inputs ------------------------------------------------------------
     @cached_property
     def messages(self) -> DataFrame:
@@ -108,24 +124,24 @@ class Pipeline:
         ch = (changes if changes is not None else self.changes).where(
             (F.col("target") == target) & F.col("accepted") & F.col("action").isin(list(actions))
         )
-        upd_index = F.lit(-1)
-        for i, (t, p, c) in enumerate(sm.cases):
-            upd_index = F.when(
-                (F.col("msg_type") == t) & (F.col("pass_no") == p) & (F.col("case_no") == c), F.lit(i)
-            ).otherwise(upd_index)
-        is_insert = F.col("action") == "insert"
-        log = ch.select(
-            F.col("key_val").alias("key"),
-            "msg_seq",
-            "pass_no",
-            "case_no",
-            "msg_type",
-            is_insert.alias("is_insert"),
-            F.when(is_insert, F.lit(-1)).otherwise(upd_index).cast("int").alias("upd"),
-            F.when(is_insert, sm.state_of({g: set_value(g) for g in sm.guard_cols}))
-            .cast("int")
-            .alias("s0"),
-            *[set_value(c).alias(c) for c in tgt.column_names],
+        upd_index = "CASE " + " ".join(
+            f"WHEN msg_type = '{t}' AND pass_no = {p} AND case_no = {c} THEN {i}"
+            for i, (t, p, c) in enumerate(sm.cases)
+        ) + " ELSE -1 END" if sm.cases else "-1"
+        state0 = sm.state_sql({g: set_value_sql(g) for g in sm.guard_cols})
+        # read three times below (id counts, id ranks, updates): extracted once
+        log = self.keep(
+            ch.selectExpr(
+                "key_val AS key",
+                "msg_seq",
+                "pass_no",
+                "case_no",
+                "msg_type",
+                "action = 'insert' AS is_insert",
+                f"CAST(CASE WHEN action = 'insert' THEN -1 ELSE {upd_index} END AS INT) AS upd",
+                f"CASE WHEN action = 'insert' THEN {state0} END AS s0",
+                *[f"{set_value_sql(c)} AS {c}" for c in tgt.column_names],
+            )
         )
         inserts = dense_ids(
             log.where("is_insert"), ["msg_seq", "pass_no", "case_no"], self.splits, id_start, tgt.id
@@ -171,15 +187,17 @@ class Pipeline:
 
     def archive(self) -> DataFrame:
         """One row per accepted archive insert: id from 1 in ``msg_seq`` order."""
-        ch = self.changes.where(
-            (F.col("target") == ARCHIVE) & F.col("accepted") & (F.col("action") == "insert")
-        ).select(
-            "msg_seq",
-            "pass_no",
-            "case_no",
-            "msg_type",
-            set_value("vslname").alias("vslname"),
-            set_value("content").alias("content"),
+        ch = self.keep(
+            self.changes.where(
+                (F.col("target") == ARCHIVE) & F.col("accepted") & (F.col("action") == "insert")
+            ).select(
+                "msg_seq",
+                "pass_no",
+                "case_no",
+                "msg_type",
+                set_value("vslname").alias("vslname"),
+                set_value("content").alias("content"),
+            )
         )
         out = dense_ids(ch, ["msg_seq", "pass_no", "case_no"], self.splits, 1, "id")
         return out.select("id", "msg_seq", "msg_type", "vslname", "content")

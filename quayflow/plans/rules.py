@@ -312,9 +312,33 @@ def case_rows(rules: Rules) -> list[tuple]:
     return rows
 
 
+def _sql_literal(value, dtype: T.DataType) -> str:
+    if isinstance(dtype, T.ArrayType):
+        if value is None:
+            return f"CAST(NULL AS {dtype.simpleString()})"
+        items = ", ".join(_sql_literal(v, dtype.elementType) for v in value)
+        return f"CAST(array({items}) AS {dtype.simpleString()})"
+    if value is None:
+        return f"CAST(NULL AS {dtype.simpleString()})"
+    if isinstance(dtype, T.BooleanType):
+        return "true" if value else "false"
+    if isinstance(dtype, T.IntegerType):
+        return f"CAST({int(value)} AS INT)"
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"
+
+
 def case_table(spark: SparkSession, rules: Rules) -> DataFrame:
-    """One row per case; small by construction (checked in ``build_rules``)."""
-    return spark.createDataFrame(case_rows(rules), CASE_TABLE_SCHEMA)
+    """One row per case, built from literals in the plan (no Python-side scan);
+    small by construction (checked in ``build_rules``)."""
+    rows = case_rows(rules)
+    if not rows:
+        return spark.createDataFrame([], CASE_TABLE_SCHEMA)
+    structs = []
+    for row in rows:
+        parts = [f"'{f.name}', {_sql_literal(v, f.dataType)}" for f, v in zip(CASE_TABLE_SCHEMA.fields, row)]
+        structs.append("named_struct(" + ", ".join(parts) + ")")
+    return spark.range(1).selectExpr(f"inline(array({', '.join(structs)}))")
 
 
 # --- the rule table as a Spark job over the raw documents ----------------------
