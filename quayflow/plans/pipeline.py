@@ -79,9 +79,11 @@ class Pipeline:
         kept.count()
         return kept
 
-    def release(self) -> None:
-        for df in self._cache.pop("kept", []):
+    def release(self, only: DataFrame | None = None) -> None:
+        kept = self._cache.get("kept", [])
+        for df in [d for d in kept if only is None or d is only]:
             df.unpersist()
+            kept.remove(df)
 
     # --- shared inputs ------------------------------------------------------------
     @cached_property
@@ -143,6 +145,7 @@ class Pipeline:
                 *[f"{set_value_sql(c)} AS {c}" for c in tgt.column_names],
             )
         )
+        self._cache["last_log"] = log
         inserts = dense_ids(
             log.where("is_insert"), ["msg_seq", "pass_no", "case_no"], self.splits, id_start, tgt.id
         )
@@ -165,6 +168,8 @@ class Pipeline:
                 start = int(top or 0) + 1
             log = self.target_log(target, start, actions, changes)
             self._cache[key] = apply_ordered_changes(log, sm, base, self.fold_partitions)
+            # the fold's chunk pass is checkpointed; the log it read is no longer needed
+            self.release(self._cache.pop("last_log", None))
         return self._cache[key]
 
     # --- outputs ------------------------------------------------------------------
