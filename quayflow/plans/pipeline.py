@@ -158,12 +158,15 @@ class Pipeline:
         base: DataFrame | None = None,
         actions: tuple[str, ...] = ("insert", "update"),
         changes: DataFrame | None = None,
+        id_start: int | None = None,
     ) -> FoldResult:
-        key = ("fold", target, id(base), actions, id(changes))
+        key = ("fold", target, id(base), actions, id(changes), id_start)
         if key not in self._cache:
             sm = self.state_machine(target)
             start: int | Column = 1
-            if base is not None:
+            if id_start is not None:
+                start = id_start
+            elif base is not None:
                 top = base.agg(F.max(sm.target.id)).first()[0]
                 start = int(top or 0) + 1
             log = self.target_log(target, start, actions, changes)
@@ -178,10 +181,13 @@ class Pipeline:
         base: DataFrame | None = None,
         actions: tuple[str, ...] = ("insert", "update"),
         changes: DataFrame | None = None,
+        id_start: int | None = None,
     ) -> DataFrame:
-        """The port-call table after every change, as ``id`` plus the target columns."""
+        """The port-call table after every change, as ``id`` plus the target columns.
+
+        New ids start after the highest id of ``base``, or at ``id_start``."""
         sm = self.state_machine(PORT_CALLS)
-        res = self.fold(PORT_CALLS, base, actions, changes)
+        res = self.fold(PORT_CALLS, base, actions, changes, id_start)
         tgt = sm.target
         out = res.inserted.select(F.col(tgt.id).cast("long").alias(tgt.id), *typed_columns(tgt))
         if res.existing is not None:
