@@ -304,9 +304,8 @@ def match_unconditional(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed-pass messages whose key is no integer (bad_key) or fires no case (no_rule)."""
     pl, p = _first_pass_rows(spark, data_dir)
-    rej = pl.rejects().where(F.col("reason").isin("bad_key", "no_rule")).select("msg_seq", "pass_no", "reason")
-    j = p.where("width_ok").join(rej, ["msg_seq", "pass_no"])
-    return j.select("msg_seq", "msg_type", "key_text", "reason", "raw")
+    r = p.where("width_ok").select("msg_seq", "msg_type", "key_text", pl.pass_reject_reason().alias("reason"), "raw")
+    return r.where(F.col("reason").isin("bad_key", "no_rule"))
 
 
 def bind_arguments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -222,6 +222,24 @@ class Pipeline:
         out = dense_ids(ch, ["msg_seq", "pass_no", "case_no"], self.splits, 1, tgt.id)
         return out.select(F.col(tgt.id), "msg_seq", *typed_columns(tgt))
 
+    def pass_reject_reason(self) -> Column:
+        """Why a pass row is refused: ``width``, ``bad_key`` (no integer key) or
+        ``no_rule`` (no case has that value); NULL when it is not refused."""
+        has_case = F.lit(False)
+        for t, rs in self.rules.by_type.items():
+            for ps in rs.passes:
+                vals = [c.value for c in ps.cases if c.value is not None]
+                if vals:
+                    has_case = F.when(
+                        (F.col("msg_type") == t) & (F.col("pass_no") == ps.pass_no),
+                        F.col("dispatch_key").isin(vals),
+                    ).otherwise(has_case)
+        return (
+            F.when(~F.col("width_ok"), F.lit("width"))
+            .when(F.col("keyed") & F.col("dispatch_key").isNull(), F.lit("bad_key"))
+            .when(F.col("keyed") & ~has_case, F.lit("no_rule"))
+        )
+
     def rejects(self, with_type: bool = False) -> DataFrame:
         """Refused messages and changes with their reasons (and type, if asked)."""
         short = self.messages.where(too_short("raw", "text")).select(
@@ -233,22 +251,7 @@ class Pipeline:
             "raw",
         )
         p = self.passes
-        case_values: dict[tuple[str, int], list[int]] = {}
-        for t, rs in self.rules.by_type.items():
-            for ps in rs.passes:
-                case_values[(t, ps.pass_no)] = [c.value for c in ps.cases if c.value is not None]
-        has_case = F.lit(False)
-        for (t, pno), vals in case_values.items():
-            if vals:
-                has_case = F.when(
-                    (F.col("msg_type") == t) & (F.col("pass_no") == pno),
-                    F.col("dispatch_key").isin(vals),
-                ).otherwise(has_case)
-        reason = (
-            F.when(~F.col("width_ok"), F.lit("width"))
-            .when(F.col("keyed") & F.col("dispatch_key").isNull(), F.lit("bad_key"))
-            .when(F.col("keyed") & ~has_case, F.lit("no_rule"))
-        )
+        reason = self.pass_reject_reason()
         pass_rejects = p.select(
             "msg_type",
             "msg_seq",
