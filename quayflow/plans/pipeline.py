@@ -26,6 +26,10 @@ from quayflow.sources.broker import distinct_messages, read_broker_table
 PORT_CALLS = "port_calls"
 ARCHIVE = "message_archive"
 
+# Rows of the change log per range partition of the ordered-change step, and
+# per id bucket: sizes that keep one task's share of the work in memory.
+ROWS_PER_PARTITION = 500_000
+
 REJECTS_SCHEMA = "msg_seq bigint, pass_no int, case_no int, reason string, raw string"
 
 
@@ -76,9 +80,16 @@ class Pipeline:
         self._cache.setdefault("kept", []).append(kept)
         # materialise now: branches that run concurrently would otherwise each
         # compute the frame before the cache is filled
-        kept.count()
+        self._cache[("rows", id(kept))] = kept.count()
         return kept
 
+    def partitions_for(self, df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
+        """Partitions for a kept frame: the session's shuffle partitions, or more
+        when the frame is large, so each task's share stays bounded."""
+        base = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        rows = self._cache.get(("rows", id(df)), 0)
+        return max(base, -(-rows // rows_per_partition))
+
     def release(self, only: DataFrame | None = None) -> None:
         kept = self._cache.get("kept", [])
         for df in [d for d in kept if only is None or d is only]:
@@ -92,7 +103,14 @@ class Pipeline:
 
     @cached_property
     def splits(self) -> list[int]:
-        n = self.n_id_buckets or 4 * int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        """Id bucket cut points on ``msg_seq``: four buckets per shuffle partition,
+        or one per ``ROWS_PER_PARTITION`` broker records when that is more."""
+        if self.n_id_buckets:
+            n = self.n_id_buckets
+        else:
+            n = 4 * int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            rows = self.broker.count()
+            n = max(n, -(-rows // ROWS_PER_PARTITION))
         return quantile_splits(self.broker, "msg_seq", n)
 
     @cached_property
@@ -170,7 +188,8 @@ class Pipeline:
                 top = base.agg(F.max(sm.target.id)).first()[0]
                 start = int(top or 0) + 1
             log = self.target_log(target, start, actions, changes)
-            self._cache[key] = apply_ordered_changes(log, sm, base, self.fold_partitions)
+            n = self.fold_partitions or self.partitions_for(self._cache["last_log"])
+            self._cache[key] = apply_ordered_changes(log, sm, base, n)
             # the fold's chunk pass is checkpointed; the log it read is no longer needed
             self.release(self._cache.pop("last_log", None))
         return self._cache[key]
