@@ -50,8 +50,10 @@ def file_drop_load(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = load_rules(spark, table_path(data_dir, "rule_files"))
     pl, bad = file_drop_pipeline(spark, read_file_listing(spark, data_dir), rules)
     out = work_dir(spark, "file_drop_load")
+    pl.share_extraction()
     pc_path = os.path.join(out, "port_calls")
     pl.port_calls().write.mode("overwrite").parquet(pc_path)
     pl.archive().write.mode("overwrite").parquet(os.path.join(out, "message_archive"))
     pl.rejects().unionByName(bad).write.mode("overwrite").parquet(os.path.join(out, "rejects"))
+    pl.release()
     return spark.read.parquet(pc_path)

@@ -62,6 +62,7 @@ def run_port_calls_load(pipeline: Pipeline, out_dir: str) -> dict[str, str]:
     paths = {
         name: os.path.join(out_dir, name) for name in ("port_calls", "message_archive", "rejects")
     }
+    pipeline.share_extraction()
     pipeline.port_calls().select(*PORT_CALL_COLUMNS).write.mode("overwrite").parquet(
         paths["port_calls"]
     )

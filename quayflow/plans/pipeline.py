@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayflow.functions.text import too_short
+from quayflow.functions.text import message_type, too_short
 from quayflow.operators.fold import FoldResult, StateMachine, apply_ordered_changes, compile_state_machine
 from quayflow.operators.ids import dense_ids, quantile_splits
 from quayflow.plans.extract import change_rows, fired_cases, pass_rows, set_value, set_value_sql
@@ -115,7 +115,15 @@ class Pipeline:
 
     @cached_property
     def passes(self) -> DataFrame:
-        return pass_rows(self.messages, self.rules, keep=["raw", "text"])
+        types = self.rules.types
+        routed = distinct_messages(self.broker, lambda text: message_type(text).isin(types))
+        return pass_rows(routed, self.rules, keep=["raw", "text"])
+
+    def share_extraction(self) -> None:
+        """Keep the pass rows for a job that derives several outputs from them
+        (port calls, archive, rejects), so messages are tokenised once."""
+        self.__dict__["passes"] = self.keep(self.passes)
+        self.__dict__.pop("changes", None)
 
     @cached_property
     def changes(self) -> DataFrame:
@@ -261,7 +269,8 @@ class Pipeline:
 
     def rejects(self, with_type: bool = False) -> DataFrame:
         """Refused messages and changes with their reasons (and type, if asked)."""
-        short = self.messages.where(too_short("raw", "text")).select(
+        short_msgs = distinct_messages(self.broker, lambda text: too_short(F.col("raw"), text))
+        short = short_msgs.select(
             "msg_type",
             "msg_seq",
             F.lit(None).cast("int").alias("pass_no"),

@@ -79,14 +79,18 @@ def source_messages(broker: DataFrame) -> DataFrame:
     return broker.select("msg_seq", "raw")
 
 
-def distinct_messages(broker: DataFrame) -> DataFrame:
+def distinct_messages(broker: DataFrame, keep_if=None) -> DataFrame:
     """One row per ``msg_seq`` (redelivered copies count once), with the cleaned
     text and the type code.
 
     Copies of a record are identical, so any copy may stand for the group.  The
     de-duplication is an aggregate with a map-side partial step: however many
-    copies one record has, each map task forwards at most one.
+    copies one record has, each map task forwards at most one.  ``keep_if`` (a
+    function of the cleaned text column) filters before the shuffle; since copies
+    agree, filtering first gives the same rows and shuffles only those kept.
     """
+    if keep_if is not None:
+        broker = broker.where(keep_if(clean_text(F.col("raw"))))
     deduped = broker.dropDuplicates(["msg_seq"])
     return add_text_columns(deduped)
 
