@@ -163,3 +163,30 @@ def _all_types(sf):
             if len(text) >= 9:
                 out.append((seq, text[3:9]))
     return out
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_custom_message_type(spark, data_root, scale):
+    sf = os.path.join(data_root, scale)
+    rules = model.load_rules(sf)
+    chs = [c for c in model.changes(rules, model.load_messages(sf), types=("EXPVSL",)) if not c["failed"]]
+    cols = ["vslname", "call_sign", "imo", "expvoy", "carrier", "etd"]
+    want = [(i + 1, c["msg_seq"], *[c["vals"].get(k) for k in cols]) for i, c in enumerate(chs)]
+    assert _rows(m.custom_message_type(spark, sf)) == sorted(want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_top_vessels(spark, data_root, scale):
+    sf = os.path.join(data_root, scale)
+    rules = model.load_rules(sf)
+    counts = {}
+    for seq, t, _raw, text in _texts(sf):
+        p = rules[t]["passes"][0]
+        q = [f for r in _kept(text, p["records"]) for f in model.fields(r)]
+        if len(q) != p["width"]:
+            continue
+        name = q[p["cells"][p["names"].index("name")]]
+        if name != "":
+            counts[name] = counts.get(name, 0) + 1
+    top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:10]
+    assert _rows(pc.top_vessels_by_messages(spark, sf)) == [(i + 1, n, c) for i, (n, c) in enumerate(top)]
