@@ -10,45 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayflow.functions.text import (
-    INTEGER_PATTERN,
-    cell,
-    empty_as_null,
-    flatten_fields,
-    parse_int,
-    split_records,
-    utf8_bytes,
-)
+from quayflow.functions.text import INTEGER_PATTERN, split_records
 from quayflow.plans.rules import Rules, case_table
 
-PASS_ROW_COLUMNS = [
-    "msg_seq",
-    "msg_type",
-    "pass_no",
-    "width",
-    "n_fields",
-    "width_ok",
-    "keyed",
-    "cells",
-    "key_text",
-    "dispatch_key",
-]
-
-
 def with_records(messages: DataFrame) -> DataFrame:
     """Add ``records``: the text cut at every record terminator (computed once)."""
     return messages.withColumn("records", split_records(F.col("text")))
 
 
-def _type_case(rules: Rules, per_type: dict[str, Column]) -> Column:
-    expr = None
-    for t, value in per_type.items():
-        expr = F.when(F.col("msg_type") == t, value) if expr is None else expr.when(
-            F.col("msg_type") == t, value
-        )
-    return expr if expr is not None else F.lit(None)
-
-
 def _q(text: str) -> str:
     """A SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -209,10 +178,6 @@ def set_value(col_name: str) -> Column:
     return F.when(pos > 0, F.get(F.col("set_vals"), pos - 1))
 
 
-def sets_column(col_name: str) -> Column:
-    return F.array_contains(F.col("set_cols"), F.lit(col_name))
-
-
 def bound_arguments() -> Column:
     """A fired case's statement arguments: the cells at its ``vs`` indexes."""
     return F.transform(F.col("vs"), lambda i: F.get(F.col("cells"), i))
