@@ -207,8 +207,9 @@ def _case_filter(msg_type: str, cases: list[tuple[int, int]]):
 def _applied_updates(spark: SparkSession, data_dir: str, msg_type: str, value: int) -> DataFrame:
     pl = port_call_pipeline(spark, data_dir)
     res = pl.fold(PORT_CALLS)
+    # the name cell as written: an empty name (which matches nothing) stays empty text
     return res.updates.where(_case_filter(msg_type, _cases(pl, msg_type, value, "update"))).withColumn(
-        "vslname", F.col("key")
+        "vslname", F.coalesce(F.col("key"), F.lit(""))
     )
 
 

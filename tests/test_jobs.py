@@ -190,3 +190,18 @@ def test_top_vessels(spark, data_root, scale):
             counts[name] = counts.get(name, 0) + 1
     top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:10]
     assert _rows(pc.top_vessels_by_messages(spark, sf)) == [(i + 1, n, c) for i, (n, c) in enumerate(top)]
+
+
+def test_publishing_round_trips(spark, sf0001):
+    from quayflow.jobs import sinks
+
+    incremental = _rows(pc.port_calls_incremental(spark, sf0001))
+    assert _rows(sinks.sink_ordered_dml(spark, sf0001)) == incremental
+    assert _rows(sinks.jdbc_port_calls_export(spark, sf0001)) == _rows(pc.port_calls(spark, sf0001))
+    archive = _rows(pc.port_call_pipeline(spark, sf0001).archive().select("id", "vslname", "content"))
+    assert _rows(sinks.sink_jdbc_append(spark, sf0001)) == archive
+
+
+def test_update_reports_keep_the_name_cell(spark, sf0001):
+    rows = pc.forecast_departure(spark, sf0001).collect()
+    assert all(r.vslname is not None for r in rows)
