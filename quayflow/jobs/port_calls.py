@@ -413,3 +413,32 @@ def filter_field_equals(spark: SparkSession, data_dir: str, number: int = 110924
         "msg_seq", F.get("q", 10).alias("name"), q20.alias("port")
     )
 
+
+
+def port_call_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The applied change log of the port-call table, for auditing it: every
+    accepted insert with the id it created, and every accepted update with the
+    number of rows it matched at that moment, in change order."""
+    pl = port_call_pipeline(spark, data_dir)
+    res = pl.fold(PORT_CALLS)
+    inserts = res.inserted.select(
+        "msg_seq",
+        "pass_no",
+        "case_no",
+        "msg_type",
+        F.lit("insert").alias("action"),
+        F.col("vslname"),
+        F.col("id").cast("long").alias("id"),
+        F.lit(1).cast("long").alias("rows_matched"),
+    )
+    updates = res.updates.select(
+        "msg_seq",
+        "pass_no",
+        "case_no",
+        "msg_type",
+        F.lit("update").alias("action"),
+        F.coalesce(F.col("key"), F.lit("")).alias("vslname"),
+        F.lit(None).cast("long").alias("id"),
+        F.col("rows_matched").cast("long").alias("rows_matched"),
+    )
+    return inserts.unionByName(updates)

@@ -205,3 +205,12 @@ def test_publishing_round_trips(spark, sf0001):
 def test_update_reports_keep_the_name_cell(spark, sf0001):
     rows = pc.forecast_departure(spark, sf0001).collect()
     assert all(r.vslname is not None for r in rows)
+
+
+def test_port_call_changes(spark, sf0001):
+    chs = model.changes(model.load_rules(sf0001), model.load_messages(sf0001))
+    rows, report = model.apply(chs)
+    got = pc.port_call_changes(spark, sf0001).collect()
+    assert sorted((r.msg_seq, r.msg_type, r.case_no, r.rows_matched) for r in got if r.action == "update") == sorted(report)
+    ids = sorted(r.id for r in got if r.action == "insert")
+    assert ids == list(range(1, len(rows) + 1))
