@@ -63,9 +63,29 @@ def kafka_stream(
     return broker_records_as_messages(src)
 
 
-def broker_records_as_messages(records: DataFrame) -> DataFrame:
-    """Kafka-shaped records to ``(topic, kafka_partition, kafka_offset, raw, received_at)``."""
+# Bits of the derived sequence given to the broker offset; the topic and the
+# partition number fill the bits above it.
+OFFSET_BITS = 40
+PARTITION_BITS = 16
+
+
+def broker_records_as_messages(records: DataFrame, topics: list[str] | None = None) -> DataFrame:
+    """Kafka-shaped records (``topic, partition, offset, value, timestamp``) to
+    broker messages.
+
+    ``msg_seq`` packs (topic index, partition, offset) into one sortable BIGINT,
+    so it is unique and keeps the order within each topic partition; producers
+    key a vessel's records to one partition, which is the order the rules need.
+    The record value becomes ``raw``; the producer key is dropped."""
+    topics = topics or [MAIN_TOPIC, MISC_TOPIC]
+    topic_ix = F.array_position(F.array(*[F.lit(t) for t in topics]), F.col("topic")).cast("long")
+    seq = (
+        F.shiftleft(topic_ix, OFFSET_BITS + PARTITION_BITS)
+        + F.shiftleft(F.col("partition").cast("long"), OFFSET_BITS)
+        + F.col("offset").cast("long")
+    )
     return records.select(
+        seq.alias("msg_seq"),
         F.col("topic"),
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),

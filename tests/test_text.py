@@ -90,3 +90,23 @@ def test_header_time_is_utc_and_strict(spark):
     got = [r.h for r in df.select(F.unix_seconds(header_time(split_records("t"))).alias("h")).collect()]
     want = int(datetime.datetime(2026, 1, 1, 12, 59, tzinfo=datetime.timezone.utc).timestamp())
     assert got == [want, None, None]
+
+
+def test_kafka_records_become_messages(spark):
+    import datetime
+
+    from quayflow.sources.broker import broker_records_as_messages
+
+    t0 = datetime.datetime(2026, 1, 1, tzinfo=datetime.timezone.utc)
+    # Kafka-shaped rows made up for the test: key, value bytes, position, time
+    rows = [
+        (b"V1", b"00:FTVD7D:x'", "edi.vessel.main", 3, 7, t0),
+        (b"V1", b"00:FTVD7D:y'", "edi.vessel.main", 3, 8, t0),
+        (None, None, "edi.vessel.misc", 0, 7, t0),
+    ]
+    src = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp")
+    got = broker_records_as_messages(src).orderBy("msg_seq").collect()
+    assert [r.raw for r in got] == ["00:FTVD7D:x'", "00:FTVD7D:y'", None]
+    assert len({r.msg_seq for r in got}) == 3
+    assert got[0].msg_seq + 1 == got[1].msg_seq
+    assert "key" not in got[0].asDict()
