@@ -149,3 +149,16 @@ def test_edge_cases_of_keys_and_limits(spark, sf0001):
     pc = pl.port_calls().collect()
     assert [(r.id, r.flag, r.canceled, r.impvoy) for r in pc] == [(1, 3, 9, "V1")]
     assert pc[0].unberpln == "A4"
+
+
+def test_hot_key_many_chunks_larger_scale(spark, data_root):
+    """At sf0.01 the hot vessel holds about a tenth of the messages; 64 range
+    partitions cut it into many chunks, composed per vessel."""
+    sf = os.path.join(data_root, "sf0.01")
+    pl = Pipeline.from_dir(spark, sf).port_call_pipeline()
+    pl.fold_partitions = 64
+    res = pl.fold()
+    want, report = _model_rows(sf)
+    assert _collect(pl.port_calls()) == want
+    got = sorted((r.msg_seq, r.msg_type, r.case_no, r.rows_matched) for r in res.updates.collect())
+    assert got == sorted(report)
