@@ -7,7 +7,6 @@ import os
 
 import model
 import pytest
-from pyspark.sql import functions as F
 
 from quayflow.jobs.port_calls import PORT_CALL_COLUMNS, read_base
 from quayflow.plans.pipeline import Pipeline
