@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quayflow.llm import bpe, decontaminate, language, secrets, simhash, toxicity
+from quayflow.llm import bpe, decontaminate, language, pages, secrets, simhash, toxicity
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 
@@ -15,6 +16,11 @@ def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(sf_dir, f"{name}.parquet"))
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    return pages.extract(table(spark, sf_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its fingerprint and its group of near duplicates."""
     return simhash.near_duplicates(table(spark, sf_dir, "documents"))
