@@ -8,15 +8,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from quayflow.session import ensure_package_shipped
 
 
-def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str | StructType) -> DataFrame:
     """Apply ``function`` to every Arrow batch; it returns columns by name."""
     ensure_package_shipped(df.sparkSession)
-    names = StructType.fromDDL(schema).fieldNames()
+    names = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fieldNames()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -30,6 +30,11 @@ def as_array(values) -> pa.Array:
     return values if isinstance(values, pa.Array) else pa.array(values)
 
 
+def schema_like(df: DataFrame, columns: list[str], more: str) -> StructType:
+    """``columns`` as they are in ``df``, and ``more`` columns by name and type."""
+    return StructType([StructField(name, df.schema[name].dataType) for name in columns] + StructType.fromDDL(more).fields)
+
+
 def id_and_text(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Just the two columns an operator reads, as ``id`` and ``text``."""
     return df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayflow.llm.arrow import id_and_text, map_batches
+from quayflow.llm.arrow import id_and_text, map_batches, schema_like
 
 #: How byte-level vocabularies cut text into words, as published with them.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -214,7 +214,7 @@ def encode(df: DataFrame, vocabulary_file: str, id_col: str = "doc_id", text_col
         return {"id": batch["id"], "ids": in_runs(vocabulary.value.encode(texts))}
 
     docs = id_and_text(df, id_col, text_col)
-    return map_batches(docs, run, f"id {docs.schema['id'].dataType.simpleString()}, ids array<int>").withColumnRenamed("id", id_col)
+    return map_batches(docs, run, schema_like(docs, ["id"], "ids array<int>")).withColumnRenamed("id", id_col)
 
 
 def decode(df: DataFrame, vocabulary_file: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
@@ -226,7 +226,7 @@ def decode(df: DataFrame, vocabulary_file: str, id_col: str = "doc_id", ids_col:
         return {"id": batch["id"], "ids": batch["ids"], "text": pa.array(texts, pa.string())}
 
     rows = df.select(F.col(id_col).alias("id"), F.col(ids_col).alias("ids"))
-    return map_batches(rows, run, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>, text string").withColumnRenamed("id", id_col)
+    return map_batches(rows, run, schema_like(rows, ["id"], "ids array<int>, text string")).withColumnRenamed("id", id_col)
 
 
 def token_digests(df: DataFrame, vocabulary_file: str) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayflow.llm.arrow import id_and_text, map_batches, utf8_texts
+from quayflow.llm.arrow import id_and_text, map_batches, schema_like, utf8_texts
 
 WINDOW = 13
 #: A document is contaminated if at least one in this many of its words is hit.
@@ -115,7 +115,7 @@ def find_passages(
     """
     spark = docs.sparkSession
     found = id_and_text(docs, id_col, text_col).selectExpr("id", "text", "0L n_words", "cast(array() as array<struct<first:bigint,last:bigint>>) spans", "cast(array() as array<string>) items")
-    schema = f"id {found.schema['id'].dataType.simpleString()}, text string, {FOUND}"
+    schema = schema_like(found, ["id"], f"text string, {FOUND}")
     for block in blocks(benchmark, item_col, item_text_col, window, block_words):
         shared = spark.sparkContext.broadcast(block)
 
@@ -156,8 +156,7 @@ def cut_passages(found: DataFrame, text_col: str = "text") -> DataFrame:
             texts.append(text)
         return {name: batch[name] for name in others} | {text_col: pa.array(texts, pa.string())}
 
-    schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in found.schema)
-    return map_batches(found, run, schema)
+    return map_batches(found, run, found.schema)
 
 
 def items_digest(items: Column) -> Column:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayflow.llm import bpe, decontaminate, language, pages, secrets, simhash, toxicity
+from quayflow.llm import bpe, decontaminate, language, lines, pages, passages, secrets, simhash, toxicity
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 
@@ -16,11 +16,22 @@ def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(sf_dir, f"{name}.parquet"))
 
 
+def document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that repeat earlier ones, and its lines' classes."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    return lines.without_repeated(lines.repeated_lines(docs)).withColumn("n_removed", F.size("repeated"))
+
+
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every web page and its length."""
     return pages.extract(table(spark, sf_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def document_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document repeats passages of the corpus."""
+    return passages.passage_report(table(spark, sf_dir, "documents"))
+
+
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its fingerprint and its group of near duplicates."""
     return simhash.near_duplicates(table(spark, sf_dir, "documents"))

@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayflow.llm.arrow import id_and_text, map_batches
+from quayflow.llm.arrow import id_and_text, map_batches, schema_like
 
 LETTER = regex.compile(r"\p{L}")
 UNKNOWN = "und"
@@ -164,7 +164,7 @@ def identify(df: DataFrame, trees: ContextTrees, id_col: str = "doc_id", text_co
         return {"id": batch["id"], "lang_pred": pa.array([x for x, _ in found], pa.string()), "score": pa.array([x for _, x in found], pa.float64())}
 
     docs = id_and_text(df, id_col, text_col)
-    return map_batches(docs, run, f"id {docs.schema['id'].dataType.simpleString()}, lang_pred string, score double").withColumnRenamed("id", id_col)
+    return map_batches(docs, run, schema_like(docs, ["id"], "lang_pred string, score double")).withColumnRenamed("id", id_col)
 
 
 def fold(id_col: str, folds: int) -> Column:

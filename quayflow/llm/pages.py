@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayflow.llm.arrow import map_batches
+from quayflow.llm.arrow import map_batches, schema_like
 from quayflow.session import ensure_checkpoint_dir
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>|<[!?/][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^>]*)>""", re.DOTALL)
@@ -173,4 +173,4 @@ def extract(pages: DataFrame) -> DataFrame:
         texts = [main_text(page, frozenset(nodes or ())) for page, nodes in zip(batch["html"].to_pylist(), batch["template"].to_pylist())]
         return {"page_id": batch["page_id"], "url": batch["url"], "text": pa.array(texts, pa.string())}
 
-    return map_batches(marked, run, f"page_id {rows.schema['page_id'].dataType.simpleString()}, url string, text string")
+    return map_batches(marked, run, schema_like(rows, ["page_id"], "url string, text string"))

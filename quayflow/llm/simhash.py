@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayflow.llm.arrow import id_and_text, map_batches, utf8_texts, whole_groups
+from quayflow.llm.arrow import id_and_text, map_batches, schema_like, utf8_texts, whole_groups
 from quayflow.llm.components import smallest_reachable
 from quayflow.session import ensure_checkpoint_dir
 
@@ -63,7 +63,7 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE, id_col: str = "doc_id"
         return {"id": batch["id"], "bits": pa.array(values.view(np.int64))}
 
     rows = id_and_text(docs, id_col, text_col)
-    return map_batches(rows, run, f"id {rows.schema['id'].dataType.simpleString()}, bits bigint").withColumnRenamed("id", id_col)
+    return map_batches(rows, run, schema_like(rows, ["id"], "bits bigint")).withColumnRenamed("id", id_col)
 
 
 class Golay:

@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayflow.llm.arrow import id_and_text, map_batches
+from quayflow.llm.arrow import id_and_text, map_batches, schema_like
 from quayflow.llm.language import fold
 from quayflow.session import ensure_checkpoint_dir
 
@@ -177,7 +177,7 @@ def score(df: DataFrame, scorer: Scorer, id_col: str = "doc_id", text_col: str =
         return {"id": batch["id"], "score": pa.array(shared.value.scores[shared.value.evidence(batch["text"].to_pylist())], pa.float64())}
 
     docs = id_and_text(df, id_col, text_col)
-    return map_batches(docs, run, f"id {docs.schema['id'].dataType.simpleString()}, score double").withColumnRenamed("id", id_col)
+    return map_batches(docs, run, schema_like(docs, ["id"], "score double")).withColumnRenamed("id", id_col)
 
 
 def document_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
