@@ -34,7 +34,9 @@ REACH = 128
 #: An anchor is where the hash of so many bytes is smallest.
 GRAM = 16
 PIECE = 1 << 20
-MOST_BROADCAST_ROWS = 1_000_000
+#: Array elements sent to all executors at most, of up to 64 bytes each.
+MOST_BROADCAST = 1_000_000
+SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 #: What is known of an anchor: all its strings repeat; it must be compared; both.
 DONE, OPEN, PARTNER = 0, 1, 2
 
@@ -165,9 +167,10 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
             at, first, last = (group[name].to_numpy() for name in ("at", "first", "last"))
             level = np.arange(REACH)
             mine = (level >= (at - last)[:, None]) & (level <= (at - first)[:, None]) & (group["state"].to_numpy() == OPEN)[:, None]
-            which, back = np.nonzero(repeats & mine)
-            start = at[which] - back
-            yield pa.RecordBatch.from_arrays([pa.array(group["row"].to_numpy()[which]), pa.array(start), pa.array(start)], ["row", "first", "last"])
+            # A run of levels is a run of starts, the last of them nearest to the anchor.
+            changes = np.diff(np.pad(repeats & mine, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+            (which, near), (_, far) = np.nonzero(changes > 0), np.nonzero(changes < 0)
+            yield pa.RecordBatch.from_arrays([pa.array(group["row"].to_numpy()[which]), pa.array(at[which] - far + 1), pa.array(at[which] - near)], ["row", "first", "last"])
 
     keyed = map_batches(docs, sample, "row bigint, at bigint, first bigint, last bigint, key bigint, around bigint")
     kept = keyed.repartition("key").sortWithinPartitions("key", "around").mapInArrow(pair, "row bigint, at bigint, first bigint, last bigint, key bigint, state int").checkpoint()
@@ -187,11 +190,33 @@ def padded(parts: list[bytes], width: int) -> np.ndarray:
     return np.where(np.arange(width) < sizes[:, None], filled, 256 + np.arange(len(parts))[:, None] % 512)
 
 
-def joined_by_row(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """``found`` joined to the texts, without moving them while it is small."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    found = found.checkpoint()
-    return docs.join(F.broadcast(found) if found.count() <= MOST_BROADCAST_ROWS else found, "row", how)
+def joined_by_row(docs: DataFrame, lists: DataFrame, how: str) -> DataFrame:
+    """``lists``, a ``row`` and an array, joined to the texts.
+
+    The texts, which are much larger, are not moved while the arrays hold little in all.
+    """
+    lists = lists.checkpoint()
+    size = lists.agg(F.sum(F.size(lists.columns[1]))).first()[0] or 0
+    return docs.join(F.broadcast(lists) if size <= MOST_BROADCAST else lists, "row", how)
+
+
+def merged(starts: DataFrame, length: int) -> DataFrame:
+    """The bytes covered by strings that begin in the given runs: ``row`` and ``spans``."""
+
+    def run(batch: pa.RecordBatch) -> dict:
+        spans = []
+        for runs in batch["starts"].to_pylist():
+            joined: list[dict] = []
+            for first, last in sorted((r["first"], r["last"]) for r in runs):
+                if joined and first <= joined[-1]["end"]:
+                    joined[-1]["end"] = max(joined[-1]["end"], last + length)
+                else:
+                    joined.append({"start": first, "end": last + length})
+            spans.append(joined)
+        return {"row": batch["row"], "spans": pa.array(spans, SPANS)}
+
+    listed = starts.groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("starts"))
+    return map_batches(listed, run, "row bigint, spans array<struct<start:bigint,end:bigint>>")
 
 
 def without_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -204,26 +229,17 @@ def without_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
-    starts = repeated_starts(rows.select("row", "text"), length)
-    listed = starts.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("starts"))
+    spans = merged(repeated_starts(rows.select("row", "text"), length), length)
 
     def cut(batch: pa.RecordBatch) -> dict:
-        spans, kept, texts = [], [], utf8_texts(batch["text"])
-        for text, runs in zip(texts, batch["starts"].to_pylist()):
-            joined: list[list[int]] = []
-            for run in runs or ():
-                if joined and run["first"] <= joined[-1][1]:
-                    joined[-1][1] = max(joined[-1][1], run["last"] + length)
-                else:
-                    joined.append([run["first"], run["last"] + length])
-            edges = [0, *(edge for span in joined for edge in span), len(text)]
+        kept, texts = [], utf8_texts(batch["text"])
+        for text, removed in zip(texts, batch["spans"].to_pylist()):
+            edges = [0, *(edge for span in removed or () for edge in (span["start"], span["end"])), len(text)]
             kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            spans.append([{"start": a, "end": b} for a, b in joined])
-        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        return {"doc_id": batch["doc_id"], "n_bytes": pa.array(map(len, texts), pa.int64()), "spans": pa.array(spans, kind), "kept": pa.array(kept, pa.binary())}
+        return {"doc_id": batch["doc_id"], "n_bytes": pa.array(map(len, texts), pa.int64()), "spans": pa.array([s or [] for s in batch["spans"].to_pylist()], SPANS), "kept": pa.array(kept, pa.binary())}
 
     schema = schema_like(docs, ["doc_id"], "n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary")
-    return map_batches(joined_by_row(rows, listed, "left"), cut, schema)
+    return map_batches(joined_by_row(rows, spans, "left"), cut, schema)
 
 
 def passage_report(docs: DataFrame) -> DataFrame:
