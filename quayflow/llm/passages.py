@@ -17,6 +17,7 @@ of which no machine could hold one:
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -130,7 +131,13 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
 
     def sample(batch: pa.RecordBatch) -> dict:
         rows, found = batch["row"].to_numpy(), []
-        for number, texts in in_pieces(utf8_texts(batch["text"])):
+        # Two copies of a text prove that it repeats; more would crowd its keys.
+        copies: Counter[int] = Counter()
+        enough = []
+        for row, text in zip(rows.tolist(), utf8_texts(batch["text"])):
+            copies[row] += 1
+            enough.append(text if copies[row] <= 2 else b"")
+        for number, texts in in_pieces(enough):
             text, at, first, last, key, around = anchors(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts]), length)
             found.append((rows[text + number], at, first, last, key.view(np.int64), around.view(np.int64)))
         empty = np.empty(0, np.int64)
@@ -175,7 +182,7 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
     keyed = map_batches(docs, sample, "row bigint, at bigint, first bigint, last bigint, key bigint, around bigint")
     kept = keyed.repartition("key").sortWithinPartitions("key", "around").mapInArrow(pair, "row bigint, at bigint, first bigint, last bigint, key bigint, state int").checkpoint()
     places = kept.where(F.col("state") != DONE).groupBy("row").agg(F.collect_list(F.struct("at", "first", "last", "key", "state")).alias("places"))
-    # Equal rows have equal surroundings, so one of them is enough.
+    # Equal texts have equal surroundings, so one of them is enough.
     wanted = joined_by_row(docs, places, "inner").dropDuplicates(["row"])
     around = map_batches(wanted, surroundings, "row bigint, at bigint, first bigint, last bigint, key bigint, state int, after binary, before binary")
     induced = around.repartition("key").sortWithinPartitions("key", "after").mapInArrow(settle, "row bigint, first bigint, last bigint")
@@ -228,7 +235,7 @@ def without_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     together).  A null text counts as an empty one.  Equal rows are copies of each other.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
+    rows = docs.select(F.xxhash64("text").alias("row"), "doc_id", "text")
     spans = merged(repeated_starts(rows.select("row", "text"), length), length)
 
     def cut(batch: pa.RecordBatch) -> dict:
