@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -25,6 +26,7 @@ from quayflow.llm.arrow import id_and_text, map_batches, schema_like
 #: How byte-level vocabularies cut text into words, as published with them.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 SPACES = re.compile(r"\s\s")
+ROWS_AT_ONCE = 256
 NEVER = 1 << 60
 
 
@@ -39,7 +41,7 @@ def byte_characters() -> dict[str, int]:
 class Vocabulary:
     """Tokens, merge ranks and special tokens of one vocabulary file."""
 
-    def __init__(self, path: str, kept_words: int = 1_000_000):
+    def __init__(self, path: str, kept_words: int = 400_000):
         """``kept_words``: encodings remembered by a task before it starts anew."""
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
@@ -194,11 +196,11 @@ class Vocabulary:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
 
-def in_runs(lists: list[list[int]]) -> pa.Array:
-    """Lists of ids as one Arrow column."""
-    offsets = np.concatenate(([0], np.cumsum([len(x) for x in lists], dtype=np.int64))).astype(np.int32)
-    flat = np.fromiter(chain.from_iterable(lists), np.int32, int(offsets[-1]))
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
+def in_runs(column: pa.Array) -> Iterator[list]:
+    """The values of a column, a few rows at a time: as Python objects, words and ids
+    take many times their size."""
+    for start in range(0, len(column), ROWS_AT_ONCE):
+        yield column.slice(start, ROWS_AT_ONCE).to_pylist()
 
 
 def encode(df: DataFrame, vocabulary_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -210,8 +212,10 @@ def encode(df: DataFrame, vocabulary_file: str, id_col: str = "doc_id", text_col
     vocabulary = df.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary_file))
 
     def run(batch: pa.RecordBatch) -> dict:
-        texts = [text or "" for text in batch["text"].to_pylist()]
-        return {"id": batch["id"], "ids": in_runs(vocabulary.value.encode(texts))}
+        ids = [np.array(x, np.int32) for texts in in_runs(batch["text"]) for x in vocabulary.value.encode([text or "" for text in texts])]
+        offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
+        flat = np.concatenate([np.empty(0, np.int32), *ids])
+        return {"id": batch["id"], "ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))}
 
     docs = id_and_text(df, id_col, text_col)
     return map_batches(docs, run, schema_like(docs, ["id"], "ids array<int>")).withColumnRenamed("id", id_col)
@@ -222,7 +226,7 @@ def decode(df: DataFrame, vocabulary_file: str, id_col: str = "doc_id", ids_col:
     vocabulary = df.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary_file))
 
     def run(batch: pa.RecordBatch) -> dict:
-        texts = map(vocabulary.value.decode, (ids or () for ids in batch["ids"].to_pylist()))
+        texts = [vocabulary.value.decode(ids or ()) for lists in in_runs(batch["ids"]) for ids in lists]
         return {"id": batch["id"], "ids": batch["ids"], "text": pa.array(texts, pa.string())}
 
     rows = df.select(F.col(id_col).alias("id"), F.col(ids_col).alias("ids"))

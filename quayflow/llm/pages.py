@@ -84,11 +84,12 @@ def blocks(page: str) -> list[Block]:
             if tag == "br":
                 pieces.append(" ")
             continue
-        end_block()
-        if tag in RAW and not closing:
-            end = re.compile(f"</{tag}", re.IGNORECASE).search(page, at)
-            at = end.start() if end else len(page)
+        if tag in RAW:
+            if not closing:
+                end = re.compile(f"</{tag}", re.IGNORECASE).search(page, at)
+                at = end.start() if end else len(page)
             continue
+        end_block()
         if closing:
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i][0] == tag:
