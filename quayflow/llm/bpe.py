@@ -26,7 +26,7 @@ from quayflow.llm.arrow import id_and_text, map_batches, schema_like
 #: How byte-level vocabularies cut text into words, as published with them.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 SPACES = re.compile(r"\s\s")
-ROWS_AT_ONCE = 256
+ROWS_AT_ONCE = 1024
 NEVER = 1 << 60
 
 
@@ -41,8 +41,9 @@ def byte_characters() -> dict[str, int]:
 class Vocabulary:
     """Tokens, merge ranks and special tokens of one vocabulary file."""
 
-    def __init__(self, path: str, kept_words: int = 400_000):
-        """``kept_words``: encodings remembered by a task before it starts anew."""
+    def __init__(self, path: str, kept_words: int = 1_200_000):
+        """``kept_words``: words and pieces remembered by a task before it starts anew,
+        at about 200 bytes each."""
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
         of_character = byte_characters()
@@ -168,10 +169,14 @@ class Vocabulary:
             special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
             parts = [special.split(text) if any(s in text for s in self.special) else [text] for text in texts]
         cut = [[self.cut(part) for part in split[::2]] for split in parts]
-        new = {piece for split in cut for pieces in split for piece in pieces}.difference(self.pieces)
-        words = {piece: WORD.findall(piece[1:] if piece[:1] == " " else piece if piece[:1] == "\n" else " " + piece) for piece in new}
-        self.learn({word for found in words.values() for word in found}.difference(self.known))
-        for piece, found in words.items():
+        new = set().union(*(pieces for split in cut for pieces in split)).difference(self.pieces)
+        # Most pieces are one word of letters after a space.
+        plain = {" " + piece for piece in new if piece.isalpha()}
+        mixed = {piece: WORD.findall(piece[1:] if piece[:1] == " " else piece if piece[:1] == "\n" else " " + piece) for piece in new if not piece.isalpha()}
+        self.learn(plain.union(*mixed.values()).difference(self.known))
+        for word in plain:
+            self.pieces[word[1:]] = self.known[word]
+        for piece, found in mixed.items():
             self.pieces[piece] = tuple(chain.from_iterable(map(self.known.__getitem__, found)))
         encoded = []
         for split, pieces in zip(parts, cut):
