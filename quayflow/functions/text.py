@@ -22,7 +22,7 @@ TYPE_LENGTH = 6
 MIN_MESSAGE_CHARS = TYPE_START + TYPE_LENGTH - 1
 
 # Whole-text integer: optional sign, ASCII digits, nothing else.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -47,7 +47,7 @@ def too_short(raw: Column | str, text: Column | str) -> Column:
 
 def split_records(text: Column | str) -> Column:
     """Split at every ``'``; trailing empty pieces are dropped, inner ones kept."""
-    stripped = F.regexp_replace(_col(text), "'+$", "")
+    stripped = F.regexp_replace(_col(text), r"'+\z", "")
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, RECORD_END)
     )
@@ -60,7 +60,7 @@ def record_tag(record: Column) -> Column:
 
 def record_fields(record: Column) -> Column:
     """Fields of one record: tag and trailing empty fields removed, inner empty kept."""
-    parts = F.split(F.regexp_replace(record, ":+$", ""), FIELD_SEP)
+    parts = F.split(F.regexp_replace(record, r":+\z", ""), FIELD_SEP)
     return F.filter(parts, lambda _x, i: i > 0)
 
 

@@ -19,6 +19,7 @@ from quayflow.functions.text import (
     header_hour,
     header_time,
     kept_records,
+    message_type,
     parse_int,
     record_fields,
     record_tag,
@@ -29,7 +30,7 @@ from quayflow.plans.extract import bound_arguments, render_statement, with_recor
 from quayflow.plans.pipeline import Pipeline, table_path
 from quayflow.plans.rules import load_rules, read_rule_files, rule_table as parse_rule_table
 from quayflow.session import work_dir
-from quayflow.sources.broker import distinct_messages, read_broker_table, source_messages
+from quayflow.sources.broker import add_text_columns, distinct_messages, read_broker_table, source_messages
 
 PORT_CALL_TYPES = ["FTVD7D", "VDL24H"]
 HEADER_AND_BODY = ["00", "10"]
@@ -40,7 +41,13 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _port_call_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_records(_messages(spark, data_dir).where(F.col("msg_type").isin(PORT_CALL_TYPES)))
+    return with_records(_of_types(spark, data_dir, PORT_CALL_TYPES))
+
+
+def _of_types(spark: SparkSession, data_dir: str, types: list[str]) -> DataFrame:
+    """Messages of some types; others are left out before copies are dropped."""
+    broker = read_broker_table(spark, table_path(data_dir, "edi_messages"))
+    return distinct_messages(broker, lambda text: message_type(text).isin(types))
 
 
 # --- sources and routing ----------------------------------------------------------
@@ -54,24 +61,24 @@ def source_kafka(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's type and branch: its rule type, ``too_short`` or ``unrouted``."""
     types = load_rules(spark, table_path(data_dir, "rule_files")).types
-    m = _messages(spark, data_dir)
+    m = add_text_columns(read_broker_table(spark, table_path(data_dir, "edi_messages")))
     branch = (
         F.when(too_short("raw", "text"), F.lit("too_short"))
         .when(F.col("msg_type").isin(types), F.col("msg_type"))
         .otherwise(F.lit("unrouted"))
     )
-    return m.select("msg_seq", "msg_type", branch.alias("branch"))
+    return m.select("msg_seq", "msg_type", branch.alias("branch")).distinct()
 
 
 def filter_known_types(spark: SparkSession, data_dir: str, types: list[str] | None = None) -> DataFrame:
     """Messages whose type is in the given set (exact, case matters)."""
-    m = _messages(spark, data_dir)
-    return m.where(F.col("msg_type").isin(types or PORT_CALL_TYPES)).select("msg_seq", "msg_type", "raw")
+    return _of_types(spark, data_dir, types or PORT_CALL_TYPES).select("msg_seq", "msg_type", "raw")
 
 
 def count_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per type; too-short and NULL messages form the NULL row."""
-    m = _messages(spark, data_dir)
+    broker = add_text_columns(read_broker_table(spark, table_path(data_dir, "edi_messages")))
+    m = broker.select("msg_seq", "msg_type").distinct()  # copies agree; texts are not shuffled
     return m.groupBy("msg_type").agg(F.count(F.lit(1)).alias("messages"))
 
 
@@ -359,11 +366,14 @@ def sink_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def custom_message_type(spark: SparkSession, data_dir: str, msg_type: str = "EXPVSL") -> DataFrame:
-    """A new message type processed by its rule file alone: export voyages."""
+    """A new message type processed by its rule file alone: export voyages, written
+    as their own table."""
     pl = Pipeline.from_dir(spark, data_dir, types=[msg_type])
     rs = pl.rules.by_type[msg_type]
     target = next(iter(rs.targets))
-    return pl.inserted_rows(target)
+    out = os.path.join(work_dir(spark, target), target)
+    pl.inserted_rows(target).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 # --- monitoring ---------------------------------------------------------------------
@@ -374,7 +384,7 @@ def resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Groups on a SHA-256 digest of the text, so the shuffle carries 32 bytes per
     message rather than the text; copies within a map task collapse first."""
-    m = _messages(spark, data_dir).where(F.col("msg_type").isin(PORT_CALL_TYPES))
+    m = _of_types(spark, data_dir, PORT_CALL_TYPES)
     g = m.groupBy(F.sha2(F.col("text"), 256).alias("h")).agg(
         F.min("msg_seq").alias("first_msg_seq"),
         F.max("msg_seq").alias("last_msg_seq"),

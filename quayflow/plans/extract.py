@@ -31,7 +31,7 @@ def sql_flatten_fields(records: str, tags) -> str:
     """SQL text of ``functions.text.flatten_fields`` (fields of the kept records)."""
     return (
         f"flatten(transform(filter({records}, r -> substring(r, 1, 2) IN ({_tags(tags)})), "
-        f"r -> filter(split(regexp_replace(r, ':+$', ''), ':'), (x, i) -> i > 0)))"
+        f"r -> filter(split(regexp_replace(r, ':+\\\\z', ''), ':'), (x, i) -> i > 0)))"
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayflow.functions.text import message_type, too_short
+from quayflow.functions.text import INTEGER_PATTERN, message_type, too_short
 from quayflow.operators.fold import FoldResult, StateMachine, apply_ordered_changes, compile_state_machine
 from quayflow.operators.ids import dense_ids, quantile_splits
 from quayflow.plans.extract import change_rows, fired_cases, pass_rows, set_value, set_value_sql
@@ -251,7 +251,7 @@ class Pipeline:
 
     def pass_reject_reason(self) -> Column:
         """Why a pass row is refused: ``width``, ``bad_key`` (no integer key) or
-        ``no_rule`` (no case has that value); NULL when it is not refused."""
+        ``no_rule`` (no case has that value, however large); NULL when it is not refused."""
         has_case = F.lit(False)
         for t, rs in self.rules.by_type.items():
             for ps in rs.passes:
@@ -263,8 +263,8 @@ class Pipeline:
                     ).otherwise(has_case)
         return (
             F.when(~F.col("width_ok"), F.lit("width"))
-            .when(F.col("keyed") & F.col("dispatch_key").isNull(), F.lit("bad_key"))
-            .when(F.col("keyed") & ~has_case, F.lit("no_rule"))
+            .when(F.col("keyed") & ~F.coalesce(F.col("key_text").rlike(INTEGER_PATTERN), F.lit(False)), F.lit("bad_key"))
+            .when(F.col("keyed") & ~F.coalesce(has_case, F.lit(False)), F.lit("no_rule"))
         )
 
     def rejects(self, with_type: bool = False) -> DataFrame:

@@ -60,7 +60,7 @@ def kafka_stream(
         .option("startingOffsets", "earliest")
         .load()
     )
-    return broker_records_as_messages(src)
+    return broker_records_as_messages(src, topics.split(","))
 
 
 # Bits of the derived sequence given to the broker offset; the topic and the
@@ -79,6 +79,8 @@ def broker_records_as_messages(records: DataFrame, topics: list[str] | None = No
     The record value becomes ``raw``; the producer key is dropped."""
     topics = topics or [MAIN_TOPIC, MISC_TOPIC]
     topic_ix = F.array_position(F.array(*[F.lit(t) for t in topics]), F.col("topic")).cast("long")
+    # an unlisted topic would share its numbers with the others
+    topic_ix = F.when(topic_ix > 0, topic_ix).otherwise(F.raise_error(F.lit("a record's topic is not listed")).cast("long"))
     seq = (
         F.shiftleft(topic_ix, OFFSET_BITS + PARTITION_BITS)
         + F.shiftleft(F.col("partition").cast("long"), OFFSET_BITS)

@@ -37,7 +37,13 @@ def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "false")
         .load(folder)
-        .select("path", "modification_time", "length", "content")
+        .select(
+            # the reader gives file:/..., a listing plain paths
+            F.regexp_replace("path", "^file:/+", "/").alias("path"),
+            F.col("modificationTime").alias("modification_time"),
+            "length",
+            "content",
+        )
     )
 
 
