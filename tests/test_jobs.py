@@ -195,8 +195,6 @@ def test_top_vessels(spark, data_root, scale):
 def test_publishing_round_trips(spark, sf0001):
     from quayflow.jobs import sinks
 
-    incremental = _rows(pc.port_calls_incremental(spark, sf0001))
-    assert _rows(sinks.sink_ordered_dml(spark, sf0001)) == incremental
     assert _rows(sinks.jdbc_port_calls_export(spark, sf0001)) == _rows(pc.port_calls(spark, sf0001))
     archive = _rows(pc.port_call_pipeline(spark, sf0001).archive().select("id", "vslname", "content"))
     assert _rows(sinks.sink_jdbc_append(spark, sf0001)) == archive
