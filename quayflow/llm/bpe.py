@@ -41,7 +41,7 @@ def byte_characters() -> dict[str, int]:
 class Vocabulary:
     """Tokens, merge ranks and special tokens of one vocabulary file."""
 
-    def __init__(self, path: str, kept_words: int = 1_200_000):
+    def __init__(self, path: str, kept_words: int = 700_000):
         """``kept_words``: words and pieces remembered by a task before it starts anew,
         at about 200 bytes each."""
         with open(path, encoding="utf-8") as file:
@@ -69,6 +69,8 @@ class Vocabulary:
         self.state_text, self.state_tokens, self.state_of = [b""], [[]], {b"": 0}
         self.steps: dict[int, int] = {}
         self.kept_words = kept_words
+        #: Ids of words, and of the pieces that texts are cut into.  A word of letters
+        #: after a space is also a piece, and is kept only as that.
         self.known: dict[str, tuple[int, ...]] = {}
         self.pieces: dict[str, tuple[int, ...]] = {}
         self.stable: dict[int, bool] = {}
@@ -117,7 +119,7 @@ class Vocabulary:
         return self.state_of[text]
 
     def learn(self, words: set[str]) -> None:
-        """Encode distinct words by a depth-first walk over their prefix trie."""
+        """Encode distinct words by a depth-first walk over their prefix trie, and keep their ids."""
         stable, steps, tokens_at, size = self.stable, self.steps, self.state_tokens, len(self.bytes_of)
         before = b""
         states, last = [0], [(-1, 0)]  # of each prefix of the path: its state, its last token and that token's length
@@ -152,9 +154,17 @@ class Vocabulary:
                 ids.append(token)
                 end -= length
             ids.reverse()
-            self.known[word.decode()] = tuple(ids)
+            text = word.decode()
+            if is_piece(text):
+                self.pieces[text[1:]] = tuple(ids)
+            else:
+                self.known[text] = tuple(ids)
             before = word
 
+    def ids_of(self, word: str) -> tuple[int, ...] | None:
+        """The ids of a word that was learned before."""
+        return self.pieces.get(word[1:]) if is_piece(word) else self.known.get(word)
+
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text; special tokens written in a text get their own id.
 
@@ -173,11 +183,9 @@ class Vocabulary:
         # Most pieces are one word of letters after a space.
         plain = {" " + piece for piece in new if piece.isalpha()}
         mixed = {piece: WORD.findall(piece[1:] if piece[:1] == " " else piece if piece[:1] == "\n" else " " + piece) for piece in new if not piece.isalpha()}
-        self.learn(plain.union(*mixed.values()).difference(self.known))
-        for word in plain:
-            self.pieces[word[1:]] = self.known[word]
+        self.learn(plain.union(word for word in set().union(*mixed.values()) if self.ids_of(word) is None))
         for piece, found in mixed.items():
-            self.pieces[piece] = tuple(chain.from_iterable(map(self.known.__getitem__, found)))
+            self.pieces[piece] = tuple(chain.from_iterable(map(self.ids_of, found)))
         encoded = []
         for split, pieces in zip(parts, cut):
             ids = list(chain.from_iterable(map(self.pieces.__getitem__, pieces[0])))
@@ -196,9 +204,10 @@ class Vocabulary:
         first, *others = text.replace("\n", " \n").split(" ")
         return [" " + first, *others]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of the ids; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+
+def is_piece(word: str) -> bool:
+    """Whether a word is one of letters after a space."""
+    return word[:1] == " " and word[1:].isalpha()
 
 
 def in_runs(column: pa.Array) -> Iterator[list]:
@@ -208,6 +217,19 @@ def in_runs(column: pa.Array) -> Iterator[list]:
         yield column.slice(start, ROWS_AT_ONCE).to_pylist()
 
 
+def as_ids(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    """Token ids of every text of a column."""
+    ids = [np.array(x, np.int32) for some in in_runs(texts) for x in vocabulary.encode([text or "" for text in some])]
+    offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+
+
+def as_texts(ids: pa.Array, bytes_of: list[bytes]) -> pa.Array:
+    """Texts of a column of token ids; bytes that are no UTF-8 become U+FFFD."""
+    token = bytes_of.__getitem__
+    return pa.array([b"".join(map(token, x or ())).decode("utf-8", "replace") for some in in_runs(ids) for x in some], pa.string())
+
+
 def encode(df: DataFrame, vocabulary_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every whole text: ``id_col`` and ``ids array<int>``.
 
@@ -217,10 +239,7 @@ def encode(df: DataFrame, vocabulary_file: str, id_col: str = "doc_id", text_col
     vocabulary = df.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary_file))
 
     def run(batch: pa.RecordBatch) -> dict:
-        ids = [np.array(x, np.int32) for texts in in_runs(batch["text"]) for x in vocabulary.value.encode([text or "" for text in texts])]
-        offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
-        flat = np.concatenate([np.empty(0, np.int32), *ids])
-        return {"id": batch["id"], "ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))}
+        return {"id": batch["id"], "ids": as_ids(batch["text"], vocabulary.value)}
 
     docs = id_and_text(df, id_col, text_col)
     return map_batches(docs, run, schema_like(docs, ["id"], "ids array<int>")).withColumnRenamed("id", id_col)
@@ -228,23 +247,35 @@ def encode(df: DataFrame, vocabulary_file: str, id_col: str = "doc_id", text_col
 
 def decode(df: DataFrame, vocabulary_file: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
     """Texts of token ids: ``id_col``, ``ids`` and ``text``; null ids give an empty text."""
-    vocabulary = df.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary_file))
+    bytes_of = df.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary_file).bytes_of)
 
     def run(batch: pa.RecordBatch) -> dict:
-        texts = [vocabulary.value.decode(ids or ()) for lists in in_runs(batch["ids"]) for ids in lists]
-        return {"id": batch["id"], "ids": batch["ids"], "text": pa.array(texts, pa.string())}
+        return {"id": batch["id"], "ids": batch["ids"], "text": as_texts(batch["ids"], bytes_of.value)}
 
     rows = df.select(F.col(id_col).alias("id"), F.col(ids_col).alias("ids"))
     return map_batches(rows, run, schema_like(rows, ["id"], "ids array<int>, text string")).withColumnRenamed("id", id_col)
 
 
+def encode_and_decode(df: DataFrame, vocabulary_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The same as ``decode`` of ``encode``, in one pass: the ids of every text and the
+    text that they stand for, without a second set of Python workers."""
+    vocabulary = df.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary_file))
+
+    def run(batch: pa.RecordBatch) -> dict:
+        ids = as_ids(batch["text"], vocabulary.value)
+        return {"id": batch["id"], "ids": ids, "text": as_texts(ids, vocabulary.value.bytes_of)}
+
+    docs = id_and_text(df, id_col, text_col)
+    return map_batches(docs, run, schema_like(docs, ["id"], "ids array<int>, text string")).withColumnRenamed("id", id_col)
+
+
 def token_digests(df: DataFrame, vocabulary_file: str) -> DataFrame:
     """Token counts of documents, with digests of their ids and of the decoded text.
 
     Two systems that encode the same corpus can compare these rows instead of
     the ids themselves.
     """
-    return decode(encode(df, vocabulary_file), vocabulary_file).select(
+    return encode_and_decode(df, vocabulary_file).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -38,3 +38,11 @@ def test_words_are_kept_up_to_a_number():
     small, large = bpe.Vocabulary(VOCABULARY, kept_words=1), bpe.Vocabulary(VOCABULARY)
     for text in ("some words", "other words", "some words again"):
         assert small.encode([text]) == large.encode([text])
+
+
+def test_one_pass_gives_the_same_as_encoding_then_decoding(spark):
+    docs = spark.createDataFrame(list(enumerate(texts())), "doc_id long, text string")
+    apart = bpe.decode(bpe.encode(docs, VOCABULARY), VOCABULARY)
+    together = bpe.encode_and_decode(docs, VOCABULARY)
+    assert together.schema == apart.schema
+    assert sorted(together.collect()) == sorted(apart.collect())
