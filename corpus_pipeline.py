@@ -57,7 +57,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, token ``ids`` and the ``text`` decoded from them."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_VOCABULARY)
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    return bpe.encode_and_decode(docs, vocabulary)
 
 
 STAGES = [
