@@ -13,13 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BUCKETS = 1 << 16
-
 
 def quantile_splits(df: DataFrame, column: str, n_buckets: int) -> list[int]:
     """Approximate quantile cut points of an integer column (one cheap scan)."""
-    n_buckets = max(1, min(int(n_buckets), MAX_BUCKETS))
-    if n_buckets == 1:
+    if n_buckets <= 1:
         return []
     probs = [i / n_buckets for i in range(1, n_buckets)]
     qs = df.select(column).approxQuantile(column, probs, 1.0 / (4 * n_buckets))
@@ -33,16 +30,18 @@ def _literal(v) -> str:
 
 
 def bucket_sql(col: str, splits: Sequence) -> str:
-    """SQL text of the bucket index of ``col``: a binary search over the cut
-    points, as nested comparisons that stay in generated code."""
-
-    def build(lo: int, hi: int) -> str:
-        if lo == hi:
-            return str(lo)
-        mid = (lo + hi) // 2
-        return f"CASE WHEN {col} < {_literal(splits[mid])} THEN {build(lo, mid)} ELSE {build(mid + 1, hi)} END"
-
-    return build(0, len(splits))
+    """SQL text of the bucket index of ``col``: how many cut points are not above it.
+
+    A binary search over one constant array, so the expression has the same shape
+    for any number of cut points.  NULL falls into the first bucket, where it sorts."""
+    if not splits:
+        return "0"
+    cuts = f"array({', '.join(map(_literal, splits))})"
+    steps = ", ".join(str(1 << i) for i in reversed(range(len(splits).bit_length())))
+    return (
+        f"aggregate(array({steps}), 0, (below, step) -> "
+        f"IF(coalesce(try_element_at({cuts}, below + step) <= {col}, false), below + step, below))"
+    )
 
 
 def bucket_of(column: str, splits: Sequence) -> Column:
@@ -80,8 +79,7 @@ def dense_ids(
 
 def string_splits(df: DataFrame, column: str, n_buckets: int, sample_per_bucket: int = 64) -> list:
     """Cut points for a text column, from a bounded random sample of its values."""
-    n_buckets = max(1, min(int(n_buckets), MAX_BUCKETS))
-    if n_buckets == 1:
+    if n_buckets <= 1:
         return []
     total = df.count()
     if total == 0:
