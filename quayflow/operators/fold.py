@@ -211,10 +211,16 @@ class ChunkResult:
     ins_has: np.ndarray  # (n_ins, C)
     ins_val: np.ndarray  # (n_ins, C) object
     upd_rows: np.ndarray
-    upd_hitmask: np.ndarray
+    upd_hits: np.ndarray  # (n_upd, words): one bit per entering state that the update matches
     upd_matched: np.ndarray
 
 
+def hit_words(hit: np.ndarray) -> np.ndarray:
+    """Rows of flags as 64-bit words, the first flag in the lowest bit of the first word."""
+    padded = np.pad(hit.astype(bool), ((0, 0), (0, -hit.shape[1] % 64)))
+    return np.packbits(padded, axis=1, bitorder="little").view("<i8")
+
+
 def run_chunks(
     keys: pd.Series,
     is_insert: np.ndarray,
@@ -307,11 +313,10 @@ def run_chunks(
     upd_rows = np.flatnonzero(~is_insert)
     if len(upd_rows):
         hit = app[upd_rows[None, :], st[:, upd_rows]]  # (S, n_upd)
-        weights = (np.int64(1) << np.arange(S, dtype=np.int64))[:, None]
-        hitmask = (hit.astype(np.int64) * weights).sum(axis=0)
+        hits = hit_words(hit.T)
         matched = (app[upd_rows].T.astype(np.int64) * cnt[:, upd_rows]).sum(axis=0)
     else:
-        hitmask = np.zeros(0, np.int64)
+        hits = np.zeros((0, 1), np.int64)
         matched = np.zeros(0, np.int64)
 
     ent_end = state[n_ins:].reshape(n_seg, S)
@@ -330,7 +335,7 @@ def run_chunks(
         ins_has=has[:n_ins],
         ins_val=val[:n_ins],
         upd_rows=upd_rows,
-        upd_hitmask=hitmask,
+        upd_hits=hits,
         upd_matched=matched,
     )
 
@@ -346,7 +351,7 @@ def _pass1_schema(inp: T.StructType, sm: StateMachine) -> T.StructType:
         T.StructField("kind", T.StringType()),
         T.StructField("chunk", T.LongType()),
         T.StructField("end_state", T.IntegerType()),
-        T.StructField("hitmask", T.LongType()),
+        T.StructField("hits", T.ArrayType(T.LongType())),
         T.StructField("matched_in", T.LongType()),
     ]
     for c in sm.tracked:
@@ -400,13 +405,10 @@ def _make_pass1(sm: StateMachine, in_cols: list[str]):
             np.concatenate([r.ins_end, np.zeros(n_u + n_s, np.int64)]), dtype="Int32"
         )
         out["end_state"][n_i:] = pd.NA
-        hm = pd.array(np.concatenate([np.zeros(n_i, np.int64), r.upd_hitmask, np.zeros(n_s, np.int64)]), dtype="Int64")
         mi = pd.array(np.concatenate([np.zeros(n_i, np.int64), r.upd_matched, np.zeros(n_s, np.int64)]), dtype="Int64")
-        hm[:n_i] = pd.NA
-        hm[n_i + n_u :] = pd.NA
         mi[:n_i] = pd.NA
         mi[n_i + n_u :] = pd.NA
-        out["hitmask"] = hm
+        out["hits"] = [None] * n_i + list(r.upd_hits) + [None] * n_s
         out["matched_in"] = mi
         for k, c in enumerate(sm.tracked):
             h = np.empty(total, object)
@@ -612,7 +614,7 @@ def apply_ordered_changes(
     # rows matched = chunk-local rows + rows entering the chunk in a hit state
     hits = (
         f"aggregate(sequence(0, {S - 1}), CAST(0 AS BIGINT), (acc, st) -> acc + "
-        f"CASE WHEN hitmask & shiftleft(CAST(1 AS BIGINT), st) <> 0 THEN coalesce(get(cnt_in, st), 0) ELSE 0 END)"
+        f"CASE WHEN get(hits, CAST(st DIV 64 AS INT)) & shiftleft(CAST(1 AS BIGINT), st % 64) <> 0 THEN coalesce(get(cnt_in, st), 0) ELSE 0 END)"
     )
     updates = upd.selectExpr(
         "key", "msg_seq", "pass_no", "case_no", *extra, *sm.tracked,

@@ -8,6 +8,7 @@ when a range partitioner splits a hot key across tasks.
 
 from __future__ import annotations
 
+import json
 import os
 
 import duckdb
@@ -16,7 +17,7 @@ import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quayflow.operators.fold import _make_compose, compile_state_machine, run_chunks
+from quayflow.operators.fold import _make_compose, apply_ordered_changes, compile_state_machine, run_chunks
 from quayflow.plans.rules import build_rules, iter_cases, parse_rule_document
 
 KEYS = ["HOT", "B", "C"]
@@ -115,7 +116,7 @@ def chunked(log, base, cuts):
         for j, row in enumerate(r.ins_rows):
             ins_out[id(part[row])] = (ci, r.ins_end[j], r.ins_has[j], r.ins_val[j])
         for j, row in enumerate(r.upd_rows):
-            upd_out[id(part[row])] = (ci, r.upd_hitmask[j], r.upd_matched[j])
+            upd_out[id(part[row])] = (ci, r.upd_hits[j], r.upd_matched[j])
     summ = pd.DataFrame(summaries, columns=["key", "chunk", "s_end", "s_has", "s_val", "s_cnt"])
     base_cnt = {}
     for row in base:
@@ -158,9 +159,9 @@ def chunked(log, base, cuts):
         elif ch["key"] is None:
             matched.append(0)
         else:
-            ci, mask, m_in = upd_out[id(ch)]
+            ci, hits, m_in = upd_out[id(ch)]
             cnt = composed[(ch["key"], ci)]["cnt_in"]
-            extra = sum(int(cnt[s]) for s in range(S) if (int(mask) >> s) & 1) if cnt is not None else 0
+            extra = sum(int(cnt[s]) for s in range(S) if (int(hits[s // 64]) >> s % 64) & 1) if cnt is not None else 0
             matched.append(int(m_in) + extra)
     return rows, matched
 
@@ -196,3 +197,31 @@ def test_state_machine_of_port_calls():
     assert SM.guard_cols == ["flag", "canceled"]
     assert set(SM.tracked) == {"expvoy", "impvoy", "berpln", "unberpln", "berthcode"}
     assert SM.n_states == 16
+
+
+def test_updates_count_their_rows_with_more_than_64_guard_states(spark):
+    """A made-up target whose ``stage`` runs through 130 numbered values."""
+    stages = 130
+    columns = {"name": {"type": "string", "max_bytes": 9, "not_null": True}, "stage": {"type": "int", "not_null": True}}
+    cases = [
+        {"case_no": i, "target": "calls", "action": "update", "value": i, "sql": "", "vs": [],
+         "set": {"stage": {"lit": str((i + 1) % stages)}}, "match": {"name": 1, "stage": {"lit": str(i)}}}
+        for i in range(stages)
+    ]
+    body = {
+        "msg_type": "STAGES", "targets": {"calls": {"key": "name", "id": "id", "columns": columns}},
+        "passes": [{"pass_no": 1, "records": ["00"], "width": 2, "cells": [0, 1], "names": ["stage", "name"],
+                    "factors": [0], "cases": cases}],
+    }
+    sm = compile_state_machine(build_rules([parse_rule_document(json.dumps(body))]), "calls")
+    assert sm.n_states == stages + 1
+    base = spark.createDataFrame([(1, "A", 3), (2, "A", 63), (3, "A", 64), (4, "A", 127), (5, "A", 127), (6, "B", 127)], "id long, name string, stage int")
+    case_index = {case: i for i, (_, _, case) in enumerate(sm.cases)}
+    steps = [3, 63, 64, 127, 128, 5]
+    log = [("A", seq, 1, case, False, case_index[case], None, None, None, None) for seq, case in enumerate(steps)]
+    changes = spark.createDataFrame(
+        log, "key string, msg_seq long, pass_no int, case_no int, is_insert boolean, upd int, s0 int, id long, name string, stage string"
+    )
+    done = apply_ordered_changes(changes, sm, base, n_partitions=3)
+    assert [r.rows_matched for r in done.updates.orderBy("msg_seq").collect()] == [1, 1, 2, 2, 2, 0]
+    assert {r.id: int(r.stage) for r in done.existing.collect()} == {1: 4, 2: 65, 3: 65, 4: 129, 5: 129, 6: 127}
