@@ -24,7 +24,8 @@ from quayflow.llm.arrow import map_batches, schema_like
 from quayflow.session import ensure_checkpoint_dir
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>|<[!?/][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^>]*)>""", re.DOTALL)
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.IGNORECASE)
+#: A whole attribute, so that no name is found within another's name or value.
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"?|'[^']*'?|[^\s>]+))?""")
 #: Elements that run on within a block of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base col embed hr input link meta param source track".split())
@@ -103,7 +104,8 @@ def blocks(page: str) -> list[Block]:
         named = {name.lower(): value.strip("\"'").lower() for name, value in ATTRIBUTE.findall(attributes)} if attributes else {}
         names = " ".join(named.get(name, "") for name in ("class", "id", "role")).strip()
         _, parent, aside, main = stack[-1]
-        aside = aside or tag in ASIDE or "hidden" in named or (tag == "header" and not main) or (tag != "body" and not ROLES.isdisjoint(re.split(r"[\s_-]+", names)))
+        hidden = "hidden" in named or named.get("aria-hidden") == "true"
+        aside = aside or tag in ASIDE or hidden or (tag == "header" and not main) or (tag != "body" and not ROLES.isdisjoint(re.split(r"[\s_-]+", names)))
         stack.append((tag, node(parent, tag, names), aside, main or tag in ("article", "main")))
     pieces.append(page[at:])
     end_block()

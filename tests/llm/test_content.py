@@ -17,6 +17,13 @@ def test_page_text():
     assert pages.main_text("just text < 3") == "just text < 3"
 
 
+def test_only_hidden_elements_are_left_out():
+    for shown in ('style="overflow-x:hidden"', 'aria-hidden="false"', "data-hidden=1", "title='so hidden = x'", 'style="hidden'):
+        assert pages.main_text(f"<body {shown}><p>Text</p></body>") == "Text"
+    for hidden in ("hidden", 'class="a"HIDDEN', 'hidden=""', 'aria-hidden = "true"', "id=a/b hidden"):
+        assert pages.main_text(f"<div {hidden}>Gone</div><p>Text") == "Text"
+
+
 def test_branches_that_say_the_same_on_every_page_go(spark):
     rows = [(i, f"https://site.example/{i}", PAGE % ((i,) * 6)) for i in range(40)] + [(40, None, None), (41, "https://other.example/", "<p>Same words everywhere")]
     found = {r["page_id"]: r["text"] for r in pages.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
