@@ -131,6 +131,12 @@ def link_keys(values: np.ndarray, golay: Golay) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate(all_rows), np.concatenate(all_keys)
 
 
+def close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether at most three bits differ.  Of a signed number, numpy would count the
+    bits of its absolute value."""
+    return np.bitwise_count((a ^ b).view(np.uint64)) <= MOST_BITS
+
+
 def links_within(groups: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect the values of each group as closely as all links would.
 
@@ -145,7 +151,7 @@ def links_within(groups: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np
     left, right = [], []
     for step in range(1, SMALL_GROUP):
         at = np.flatnonzero((size <= SMALL_GROUP) & (place + step < size))
-        at = at[np.bitwise_count(values[at] ^ values[at + step]) <= MOST_BITS]
+        at = at[close(values[at], values[at + step])]
         left.append(values[at])
         right.append(values[at + step])
     for start, count in zip(starts[sizes > SMALL_GROUP], sizes[sizes > SMALL_GROUP]):
@@ -156,7 +162,7 @@ def links_within(groups: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np
                 reached, rest = [rest[:1]], rest[1:]
             front = reached.pop()
             for value in front:
-                near = np.bitwise_count(rest ^ value) <= MOST_BITS
+                near = close(rest, value)
                 if near.any():
                     right.append(rest[near])
                     left.append(np.full(len(right[-1]), value))

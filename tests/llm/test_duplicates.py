@@ -65,6 +65,12 @@ def test_close_fingerprints_share_a_key(flips):
     assert {row for row, _ in keys[0] & keys[1]} == set(range(500))
 
 
+@pytest.mark.parametrize("count", [2, 12])
+def test_links_whose_highest_bit_differs(count):
+    values = np.array([5, 5 ^ 1 << 63 ^ 1, *(5 ^ 0b1111 << 4 * i for i in range(1, count - 1))], np.uint64).view(np.int64)
+    assert [set(x.tolist()) for x in simhash.links_within(np.zeros(count, np.int64), values)] == [{5}, {int(values[1])}]
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     rng = random.Random(2)
     base = [noise(rng, 900) for _ in range(6)]
