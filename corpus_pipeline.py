@@ -41,10 +41,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates: the one with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    """Keeps one document of each group of near duplicates: the one with the smallest id.
+
+    Ids may be null or shared by different documents, so a document is known by its id
+    and its text.  One with an id goes before those without.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
+    rows = wrapped(docs).withColumn("key", key)
+    groups = simhash.near_duplicates(rows, id_col="key")
+    kept = groups.where(F.col("key") == F.col("component_id")).select("key").distinct()
+    return unwrapped(rows.join(kept, "key", "left_semi").dropDuplicates(["key"]), docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

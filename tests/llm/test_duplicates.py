@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from quayflow.llm import lines, passages, simhash
 
 ALPHABET = "abcdefgh é"
@@ -71,6 +72,16 @@ def test_links_whose_highest_bit_differs(count):
     assert [set(x.tolist()) for x in simhash.links_within(np.zeros(count, np.int64), values)] == [{5}, {int(values[1])}]
 
 
+def test_one_document_of_each_group_is_kept(spark):
+    rng = random.Random(6)
+    a, b, c, d, e = (noise(rng, 900) for _ in range(5))
+    rows = [(None, a, 1), (None, b, 2), (None, b, 2), (3, c, 3), (3, d, 4), (2, d, 5), (None, d, 6), (7, e, 7), (7, e, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key int")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(row["key"] for row in kept.collect()) == [1, 2, 3, 5, 7]
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     rng = random.Random(2)
     base = [noise(rng, 900) for _ in range(6)]
