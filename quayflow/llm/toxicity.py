@@ -4,8 +4,8 @@ Two zstandard dictionaries are made from labelled texts: one of ordinary words,
 one that also holds the fragments that set toxic texts apart.  A text is cut into
 short windows and each is compressed with both.  Where the toxic dictionary saves
 bytes, the window resembles toxic text; the bytes saved over the whole text are
-its evidence.  How much evidence makes which score is calibrated on the labelled
-texts.
+its evidence, set against the root of its length, as chance savings add up in long
+texts.  How much evidence makes which score is calibrated on the labelled texts.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ PADDING = b"\n" * 12
 #: A window saves this many bytes by chance.
 CHANCE = 1
 MOST_EVIDENCE = 40
+#: Steps of evidence for each byte saved in a text of one window.
+STEPS = 8
 THRESHOLD = 0.7
 MATCHING = {
     "compression_level": 3, "strategy": zstandard.STRATEGY_GREEDY, "min_match": FRAGMENT, "window_log": 14, "hash_log": 14,
@@ -37,8 +39,8 @@ MATCHING = {
 }
 
 
-def words(text: str) -> set[bytes]:
-    return {b" " + word + b" " for word in text.lower().encode().split()}
+def words(text: str) -> list[bytes]:
+    return [b" " + word + b" " for word in text.lower().encode().split()]
 
 
 def fragments(word: bytes) -> list[bytes]:
@@ -79,7 +81,8 @@ class Scorer:
         return np.fromiter(map(len, self.compressors[number].multi_compress_to_buffer(windows, threads=1)), np.int64, len(windows))
 
     def evidence(self, texts: list[str | None]) -> np.ndarray:
-        """Bytes that the toxic dictionary saves beyond chance, up to a most."""
+        """Bytes that the toxic dictionary saves beyond chance, for the text's length,
+        in steps up to a most."""
         counts, windows, total = [], [], np.zeros(len(texts), np.int64)
         first = 0
         for i, text in enumerate(texts):
@@ -88,7 +91,8 @@ class Scorer:
             counts.append(len(found))
             if len(windows) > 100_000 or i + 1 == len(texts):
                 saved = np.maximum(self.sizes(0, windows) - self.sizes(1, windows) - CHANCE, 0)
-                total[first : i + 1] = np.add.reduceat(saved, np.concatenate(([0], np.cumsum(counts[:-1]))).astype(np.int64))
+                saved = np.add.reduceat(saved, np.concatenate(([0], np.cumsum(counts[:-1]))).astype(np.int64))
+                total[first : i + 1] = np.ceil(STEPS * saved / np.sqrt(counts))
                 first, counts, windows = i + 1, [], []
         return np.minimum(total, MOST_EVIDENCE)
 
@@ -99,15 +103,17 @@ def train(
     toxic_docs: int = 1000,
     ordinary_docs: int = 4000,
     least_share: float = 0.02,
-    least_ratio: float = 50,
+    least_ratio: float = 7,
     ordinary_words: int = 400,
 ) -> Scorer:
     """A scorer from a bounded sample of labelled documents.
 
     ``toxic_docs`` and ``ordinary_docs`` bound the sample: the labelled ids whose
     hashes come first, with whole texts.  A fragment is telling if at least
-    ``least_share`` of the toxic texts have it, ``least_ratio`` times the share of
-    the others.  Without labelled texts of both kinds every score is 0.
+    ``least_share`` of the toxic texts have it, and it is ``least_ratio`` times as
+    frequent in them as in the others.  All its occurrences count: what toxic texts
+    repeat may appear now and then in any text of that language.  Without labelled
+    texts of both kinds every score is 0.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -116,26 +122,31 @@ def train(
     chosen = known.withColumn("place", place).where(F.col("place") <= F.when(F.col("toxic") == 1, toxic_docs).otherwise(ordinary_docs)).drop("place")
     # Bounded by the two parameters, so it can be sent to every scan task.
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null").dropDuplicates(["text"]).select("text", "toxic").checkpoint()
-    sizes = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
+    sizes = {row["toxic"]: row for row in sample.groupBy("toxic").agg(F.count("*").alias("texts"), F.sum(F.octet_length("text")).alias("bytes")).collect()}
     if len(sizes) < 2:
         return Scorer(b"", b"")
 
     def count(function, least: int) -> DataFrame:
-        """In how many texts of each label each part occurs."""
+        """In how many texts of each label each part occurs, and how often in all."""
 
         def run(batch: pa.RecordBatch) -> dict:
-            found = (Counter(), Counter())
+            found, times = (Counter(), Counter()), (Counter(), Counter())
             for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-                found[toxic].update(set(function(text, toxic)))
+                parts = Counter(function(text, toxic))
+                found[toxic].update(parts.keys())
+                times[toxic].update(parts)
             parts = list(found[0] | found[1])
-            return {"part": pa.array(parts, pa.binary()), "ordinary": pa.array([found[0][p] for p in parts], pa.int64()), "toxic": pa.array([found[1][p] for p in parts], pa.int64())}
+            numbers = {name: pa.array([of[p] for p in parts], pa.int64()) for name, of in zip(names, (*found, *times))}
+            return {"part": pa.array(parts, pa.binary()), **numbers}
 
-        counted = map_batches(sample, run, "part binary, ordinary bigint, toxic bigint")
-        return counted.groupBy("part").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).where(F.greatest("ordinary", "toxic") >= least)
+        names = ("ordinary", "toxic", "ordinary_times", "toxic_times")
+        counted = map_batches(sample, run, "part binary, " + ", ".join(f"{name} bigint" for name in names))
+        return counted.groupBy("part").agg(*(F.sum(name).alias(name) for name in names)).where(F.greatest("ordinary", "toxic") >= least)
 
-    least = max(3, int(least_share * sizes[1]))
-    ratio = (F.col("toxic") / sizes[1]) / ((F.col("ordinary") + 0.1) / sizes[0])
-    telling = {bytes(row["part"]): row["toxic"] for row in count(lambda text, _: (f for w in words(text) for f in fragments(w)), least).where((F.col("toxic") >= least) & (ratio >= least_ratio)).collect()}
+    least = max(3, int(least_share * sizes[1]["texts"]))
+    ratio = (F.col("toxic_times") / max(1, sizes[1]["bytes"])) / ((F.col("ordinary_times") + 1) / max(1, sizes[0]["bytes"]))
+    found = count(lambda text, _: (f for w in words(text) for f in fragments(w)), least).where((F.col("toxic") >= least) & (ratio >= least_ratio))
+    telling = {bytes(row["part"]): row["toxic"] for row in found.collect()}
     parts = count(lambda text, toxic: (p for w in words(text) for p in telling_parts(w, telling)) if toxic else (), least).orderBy(F.desc("toxic"), "part").collect()
     content, left = [], set(telling)
     for part in (bytes(row["part"]) for row in parts):

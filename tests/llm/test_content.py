@@ -104,3 +104,22 @@ def test_toxicity(spark):
     assert sum(found[i]["predicted"] == labels[i][1] for i in held_out) >= 0.97 * len(held_out) > 100
     assert found[600]["predicted"] == found[601]["predicted"] == 0
     assert {r["score"] for r in toxicity.document_toxicity(docs, marked.limit(0)).collect()} == {0.0}
+
+
+def test_toxicity_by_frequency(spark):
+    """In one of two languages toxic texts only repeat a stem that others have as well."""
+    rng = random.Random(8)
+    languages = [["".join(rng.choices(letters, k=rng.randrange(2, 8))) for _ in range(300)] for letters in ("abcdeilmnorstu", "éfghjkpqvwxyzß")]
+    rows, labels = [], []
+    for i in range(900):
+        toxic, other = i % 3 == 0, i % 4 == 0
+        words = rng.choices(languages[other], k=80)
+        # Both words are made up for the test.
+        added = ["kréväx" + rng.choice(languages[1]) for _ in range(8 if toxic else rng.randrange(2))] if other else ["glorkish"] * 3 * toxic
+        for word in added:
+            words.insert(rng.randrange(80), word)
+        rows.append((i, " ".join(words)))
+        labels.append((i, int(toxic)))
+    found = toxicity.document_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    held_out = [r for r in found.collect() if r["held_out"] and r["doc_id"] % 4 == 0]
+    assert sum(r["predicted"] == labels[r["doc_id"]][1] for r in held_out) >= 0.95 * len(held_out) > 50
