@@ -28,6 +28,8 @@ EDITS = 2
 #: Shorter lines must be equal: so many characters for each edit allowed.
 CHARACTERS_PER_EDIT = 10
 PIECE = 1 << 20
+#: Rows of one key that are compared in one task; more are dealt out in blocks.
+BLOCK = 4096
 MOST_BROADCAST_ROWS = 1_000_000
 
 
@@ -112,6 +114,23 @@ def near_in_groups(keys: np.ndarray, lines: np.ndarray, letters: np.ndarray, edi
     return np.concatenate([empty, *left]), np.concatenate([empty, *right])
 
 
+def group_sizes(keys: np.ndarray) -> np.ndarray:
+    """For each of the sorted keys, how many are equal to it."""
+    starts = np.flatnonzero(np.concatenate((np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1])))
+    sizes = np.diff(np.append(starts, len(keys)))
+    return np.repeat(sizes, sizes)
+
+
+def in_blocks(rows: DataFrame) -> DataFrame:
+    """Rows of large keys, dealt out so that each indexed line meets each looked-up one
+    under exactly one new key.  ``blocks`` says in how many blocks a key's lines are cut."""
+    own, other = F.expr("pmod(xxhash64(line), blocks)"), F.explode(F.expr("sequence(0, blocks - 1)")).alias("other")
+    dealt = rows.select("key", "line", "letters", own.alias("own"), other)
+    lookup = F.col("line").bitwiseAND(1) == 1
+    cell = F.xxhash64("key", F.when(lookup, F.col("other")).otherwise(F.col("own")), F.when(lookup, F.col("own")).otherwise(F.col("other")))
+    return dealt.select(cell.alias("key"), "line", "letters")
+
+
 def within_edits(a: str, b: str, edits: int) -> bool:
     """Whether the edit distance is at most ``edits``.
 
@@ -142,11 +161,13 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     return distance <= edits
 
 
-def near_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
+def near_lines(docs: DataFrame, edits: int = EDITS, block: int = BLOCK) -> DataFrame:
     """Pairs ``a``, ``b`` of hashes of different lines at most ``edits`` edits apart.
 
-    ``docs`` has ``text``.  Only keys and hashes are shuffled; texts are fetched for
-    lines that passed the comparison of letters.
+    ``docs`` has ``text``.  Equal lines become one before they get keys, so a frequent
+    line costs no more than others.  Keys with more than ``block`` rows are compared in
+    blocks, each pair of blocks by itself.  Texts are fetched for lines that passed the
+    comparison of letters.
     """
 
     def keyed(batch: pa.RecordBatch) -> dict:
@@ -161,6 +182,16 @@ def near_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
         return {"key": join(keys), "line": join(hashes), "letters": join(letters)}
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Near pairs, and the rows of large keys as they are."""
+        for group in whole_groups(batches, "key"):
+            rows = [group[name].to_numpy() for name in ("key", "line", "letters")]
+            sizes = group_sizes(rows[0])
+            a, b = near_in_groups(*(column[sizes <= block] for column in rows), edits)
+            yield pa.RecordBatch.from_arrays([pa.array(np.zeros_like(a)), pa.array(a), pa.array(b), pa.array(np.zeros_like(a))], found)
+            large = sizes > block
+            yield pa.RecordBatch.from_arrays([pa.array(column[large]) for column in (*rows, -(-sizes // block))], found)
+
+    def compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches, "key"):
             a, b = near_in_groups(*(group[name].to_numpy() for name in ("key", "line", "letters")), edits)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
@@ -178,8 +209,12 @@ def near_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
         return {name: batch[name].filter(pa.array(near, pa.bool_())) for name in ("a", "b")}
 
     ensure_checkpoint_dir(docs.sparkSession)
-    keys = map_batches(docs.select("text"), keyed, "key bigint, line bigint, letters bigint")
-    pairs = keys.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "a bigint, b bigint").distinct().checkpoint()
+    found = ["key", "line", "letters", "blocks"]
+    distinct = docs.select(F.explode(F.split("text", "\n")).alias("text")).where(F.length("text") >= edits * CHARACTERS_PER_EDIT).distinct()
+    keys = map_batches(distinct, keyed, "key bigint, line bigint, letters bigint")
+    compared = keys.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "key bigint, line bigint, letters bigint, blocks bigint").checkpoint()
+    dealt = in_blocks(compared.where("blocks > 0")).repartition("key").sortWithinPartitions("key").mapInArrow(compare_blocks, "a bigint, b bigint")
+    pairs = compared.where("blocks = 0").select(F.col("line").alias("a"), F.col("letters").alias("b")).union(dealt).distinct().checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     small = pairs.count() <= MOST_BROADCAST_ROWS
     # One row per line: the first text found stands for all equal ones.

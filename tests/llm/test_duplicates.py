@@ -123,6 +123,22 @@ def test_repeated_lines_equal_all_pairs(spark):
     assert {row["doc_id"]: row["text"] for row in lines.without_repeated(lines.repeated_lines(docs)).collect()} == expected
 
 
+def test_lines_of_a_common_template_meet_in_blocks(spark):
+    rng = random.Random(9)
+    start = noise(rng, 30)
+    texts = sorted({start + "".join(rng.choices("ab", k=8)) for _ in range(90)})
+    near = sum(distance(a, b) <= 2 for i, a in enumerate(texts) for b in texts[:i])
+    docs = spark.createDataFrame([("\n".join(texts),)] * 3, "text string")
+    for block in (7, 1000):
+        assert lines.near_lines(docs, block=block).count() == near
+    rows = spark.createDataFrame([(1, line, 0, 10) for line in range(1000)], "key long, line long, letters long, blocks long")
+    cells = {}
+    for row in lines.in_blocks(rows).collect():
+        cells.setdefault(row["key"], ([], []))[row["line"] % 2].append(row["line"])
+    met = [(a, b) for indexed, looked_up in cells.values() for a in indexed for b in looked_up]
+    assert len(met) == len(set(met)) == 500 * 500 and max(len(a) + len(b) for a, b in cells.values()) < 200
+
+
 def test_passages_equal_all_windows(spark):
     rng, length = random.Random(5), passages.LENGTH
     shared = [noise(rng, n) for n in (380, 399, 400, 401, 700)]
