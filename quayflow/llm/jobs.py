@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayflow.llm import bpe, decontaminate, language, lines, pages, passages, secrets, simhash, toxicity
+from quayflow.llm import alignment, bpe, decontaminate, language, lines, pages, passages, secrets, simhash, toxicity
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -60,3 +61,9 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The toxicity of every document, with labels learned outside the held-out part."""
     return toxicity.document_toxicity(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
+
+
+def aligned_tokenizers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How two tokenizers cut every document; their files lie in ``TOKENIZER_DIR``."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (BYTE_VOCABULARY, PIECE_MODEL))
+    return alignment.alignment_digests(table(spark, sf_dir, "documents"), *files)
