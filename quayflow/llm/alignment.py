@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from quayflow.llm.arrow import map_batches, schema_like, whole_groups
 from quayflow.llm.bpe import WORD, byte_characters
+from quayflow.llm.joins import join_counted
 from quayflow.llm.perfect_hash import PerfectHash
 from quayflow.session import ensure_checkpoint_dir, ensure_package_shipped, work_dir
 
@@ -35,8 +36,6 @@ BLOCK = 1 << 16
 FAN_IN = 16
 #: Pairs sent to all executors at most, of 16 bytes each; with more, counts are joined.
 MOST_BROADCAST = 4_000_000
-#: A pair with so large a share of all links is joined apart from the others.
-FREQUENT = 1000
 
 
 class Tokenizers:
@@ -320,21 +319,14 @@ def aligned(cut: DataFrame, lengths, counts) -> DataFrame:
 
 
 def joined_counts(found: DataFrame, counted: DataFrame) -> DataFrame:
-    """``n_best`` and ``count_sum`` of every text by joins, for more pairs than fit into a task.
-
-    Few pairs can have a large share of all links; they are joined apart, so that no
-    task gets all texts that have them."""
+    """``n_best`` and ``count_sum`` of every text by joins, for more pairs than fit into a task."""
     counts = counted.groupBy("pair").agg(F.sum("n").alias("count"))
     best = counts.groupBy((F.col("pair") % SIDE).alias("b")).agg(F.max("count").alias("most"))
     # One row for each id of a vocabulary.
     counts = counts.join(F.broadcast(best), F.col("pair") % SIDE == F.col("b")).select("pair", "count", (F.col("count") == F.col("most")).alias("best")).checkpoint()
     total = counts.agg(F.sum("count")).first()[0] or 0
-    frequent = F.col("count") > total // FREQUENT
-    links = found.select("row", F.inline("links"))
-    # At most FREQUENT pairs.
-    apart = links.join(F.broadcast(counts.where(frequent)), "pair")
-    others = links.join(F.broadcast(counts.where(frequent).select("pair")), "pair", "left_anti").join(counts.where(~frequent), "pair")
-    sums = apart.unionByName(others).groupBy("row").agg(F.sum(F.when(F.col("best"), F.col("n")).otherwise(0)).alias("n_best"), F.sum(F.col("n") * F.col("count")).alias("count_sum"))
+    links = join_counted(found.select("row", F.inline("links")), counts, "pair", "count", total)
+    sums = links.groupBy("row").agg(F.sum(F.when(F.col("best"), F.col("n")).otherwise(0)).alias("n_best"), F.sum(F.col("n") * F.col("count")).alias("count_sum"))
     return found.drop("links").join(sums, "row", "left").fillna(0, ["n_best", "count_sum"])
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayflow.llm import alignment, bpe, decontaminate, language, lines, pages, passages, secrets, simhash, toxicity
+from quayflow.llm import alignment, bpe, decontaminate, language, lines, pages, passages, secrets, simhash, toxicity, word_passages
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -67,3 +67,8 @@ def aligned_tokenizers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How two tokenizers cut every document; their files lie in ``TOKENIZER_DIR``."""
     files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (BYTE_VOCABULARY, PIECE_MODEL))
     return alignment.alignment_digests(table(spark, sf_dir, "documents"), *files)
+
+
+def document_word_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document repeat longer passages of the corpus."""
+    return word_passages.passage_report(table(spark, sf_dir, "documents"))
