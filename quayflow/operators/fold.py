@@ -24,6 +24,11 @@ changes.  So the log is not grouped by key.  Instead:
    chunks and the guard-state counts of the rows entering it.
 5. Plain joins on ``(key, chunk)`` finish the rows in Spark SQL: final values of
    inserted rows, of existing (base) rows, and the rows each update matched.
+
+On request every row also comes with all updates that matched it (its *steps*).  A
+chunk lists the steps of the rows inserted in it, and once for each guard state those
+of the rows that enter it.  Routes say which chunks a row left in some state still has
+steps in, so earlier rows are joined only with chunks that touch them.
 """
 
 from __future__ import annotations
@@ -340,6 +345,38 @@ def run_chunks(
     )
 
 
+def steps_in_chunks(keys: pd.Series, is_insert: np.ndarray, upd: np.ndarray, s0: np.ndarray, sm: StateMachine) -> tuple[np.ndarray, ...]:
+    """Every update that matches a row, for a key-sorted run of changes.
+
+    Returns the updates' positions, the position of the row's insert (-1 for rows that
+    enter the chunk) and the guard state that such rows enter in.
+    """
+    n, S = len(keys), sm.n_states
+    starts, ends = _segments(keys)
+    seg_end = np.repeat(ends, ends - starts)
+    is_upd = (upd >= 0) & ~keys.isna().to_numpy() & ~is_insert
+    cases = np.where(is_upd, upd, 0)
+    following = np.empty((S, n + 1), np.int64)
+    following[:, n] = n
+    for s in range(S):
+        matching = np.where(sm.app[cases, s] & is_upd, np.arange(n), n)
+        following[s, :n] = np.minimum.accumulate(matching[::-1])[::-1]
+    inserts = np.flatnonzero(is_insert)
+    row = np.concatenate([inserts, np.full(len(starts) * S, -1)])
+    entered = np.concatenate([np.full(len(inserts), -1), np.tile(np.arange(S), len(starts))])
+    at = np.concatenate([inserts + 1, np.repeat(starts, S)])
+    end = np.concatenate([seg_end[inserts], np.repeat(ends, S)])
+    state = np.concatenate([s0[inserts].astype(np.int64), np.tile(np.arange(S), len(starts))])
+    found = []
+    while len(at):
+        update = following[state, at]
+        on = update < end
+        row, entered, end, update, state = row[on], entered[on], end[on], update[on], state[on]
+        found.append((update, row, entered))
+        at, state = update + 1, sm.trans[cases[update], state]
+    return tuple(np.concatenate([np.empty(0, np.int64), *column]) for column in zip(*found)) if found else (np.empty(0, np.int64),) * 3
+
+
 # --- Spark wiring -----------------------------------------------------------------
 
 CHANGE_COLUMNS = ["key", "msg_seq", "pass_no", "case_no", "is_insert", "upd", "s0"]
@@ -368,7 +405,7 @@ def _pass1_schema(inp: T.StructType, sm: StateMachine) -> T.StructType:
     return T.StructType(fields)
 
 
-def _make_pass1(sm: StateMachine, in_cols: list[str]):
+def _make_pass1(sm: StateMachine, in_cols: list[str], steps: bool = False):
     C = len(sm.tracked)
 
     def pass1(batches):
@@ -428,10 +465,62 @@ def _make_pass1(sm: StateMachine, in_cols: list[str]):
         out["s_cnt"] = empty + [x for x in r.seg_ins_count]
         out = pd.DataFrame(out)
         yield out
+        if steps:
+            update, row, entered = steps_in_chunks(
+                pdf["key"], pdf["is_insert"].to_numpy(bool), pdf["upd"].to_numpy(np.int64), pdf["s0"].fillna(0).to_numpy(np.int64), sm
+            )
+            for i in range(0, len(update), STEPS_AT_ONCE):
+                some = slice(i, i + STEPS_AT_ONCE)
+                taken = pdf.iloc[update[some]].reset_index(drop=True)
+                ids = pdf[sm.target.id].astype("Int64")
+                taken[sm.target.id] = ids.iloc[np.maximum(row[some], 0)].mask(row[some] < 0).reset_index(drop=True)
+                taken["kind"], taken["chunk"] = "V", chunk
+                taken["end_state"] = pd.array(entered[some], dtype="Int32")
+                others = pd.DataFrame({c: [None] * len(taken) for c in out.columns if c not in taken}, dtype=object)
+                yield pd.concat([taken, others], axis=1)[list(out.columns)]
 
     return pass1
 
 
+STEPS_AT_ONCE = 100_000
+
+
+def _make_routes(sm: StateMachine):
+    """For a key in several chunks: the later chunks in which a row that leaves chunk
+    ``chunk`` in state ``end_state`` has steps, and the state it enters each in."""
+
+    def routes(summaries: pd.DataFrame) -> pd.DataFrame:
+        summaries = summaries.sort_values("chunk")
+        chunks, ends = summaries["chunk"].to_numpy(np.int64), np.stack([np.asarray(x, np.int64) for x in summaries["s_end"]])
+        touched = [set(x) for x in summaries["entered"]]
+        rows, then = [], [()] * sm.n_states
+        for i in range(len(chunks) - 1, -1, -1):
+            # ``then[s]``: linked list of the stops ahead of a row that leaves this chunk in state s
+            for s, stops in enumerate(then):
+                while stops:
+                    (chunk, state), stops = stops
+                    rows.append((summaries["key"].iloc[0], chunks[i], s, chunk, state))
+            then = [((chunks[i], s), then[ends[i, s]]) if s in touched[i] else then[ends[i, s]] for s in range(sm.n_states)]
+        return pd.DataFrame(rows, columns=["key", "chunk", "end_state", "later_chunk", "later_state"])
+
+    return routes
+
+
+def _row_steps(p1: DataFrame, sm: StateMachine, columns: list[str]) -> DataFrame:
+    """All steps with the id of their row."""
+    steps = p1.where("kind = 'V'")
+    own = steps.where("end_state < 0").select(*columns)
+    entering = steps.where("end_state >= 0").drop(sm.target.id)
+    entered = entering.groupBy("key", "chunk").agg(F.collect_set("end_state").alias("entered"))
+    summaries = p1.where("kind = 'S'").select("key", "chunk", "s_end")
+    several = summaries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    known = summaries.join(several, "key", "left_semi").join(entered, ["key", "chunk"], "left").withColumn("entered", F.coalesce("entered", F.array().cast("array<int>")))
+    routes = known.groupBy("key").applyInPandas(_make_routes(sm), "key string, chunk long, end_state int, later_chunk long, later_state int")
+    rows = p1.where("kind = 'I'").select("key", "chunk", "end_state", sm.target.id).join(routes, ["key", "chunk", "end_state"])
+    rows = rows.select("key", F.col("later_chunk").alias("chunk"), F.col("later_state").alias("end_state"), sm.target.id)
+    return own.unionByName(rows.join(entering, ["key", "chunk", "end_state"]).select(*columns))
+
+
 def _compose_schema(sm: StateMachine) -> T.StructType:
     return T.StructType(
         [
@@ -503,6 +592,7 @@ class FoldResult:
     inserted: DataFrame  # final rows of applied inserts
     existing: DataFrame | None  # final rows of the base table
     updates: DataFrame  # one row per applied update with rows_matched
+    steps: DataFrame | None = None  # one row per inserted row and update that matched it
 
 
 def apply_ordered_changes(
@@ -510,13 +600,15 @@ def apply_ordered_changes(
     sm: StateMachine,
     base: DataFrame | None = None,
     n_partitions: int | None = None,
+    steps: bool = False,
 ) -> FoldResult:
     """Apply an ordered change log to a target table; see the module docstring.
 
     ``changes`` has ``key, msg_seq, pass_no, case_no, is_insert, upd, s0`` plus
     the target's columns as text (insert values, or an update's set values) and
     any extra columns to carry along.  ``base`` holds the existing rows (the
-    target's columns with ``id``), ordered before every change.
+    target's columns with ``id``), ordered before every change.  ``steps`` asks for
+    every update of every inserted row, with the row's id in place of the update's.
     """
     spark = changes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -531,7 +623,7 @@ def apply_ordered_changes(
         "key", "msg_seq", "pass_no", "case_no"
     )
     schema = _pass1_schema(changes.schema, sm)
-    p1 = ranged.mapInPandas(_make_pass1(sm, in_cols), schema)
+    p1 = ranged.mapInPandas(_make_pass1(sm, in_cols, steps), schema)
     # a reliable checkpoint fixes the chunk numbering and survives executor loss
     p1 = p1.checkpoint(eager=True)
     changes.unpersist()
@@ -620,4 +712,4 @@ def apply_ordered_changes(
         "key", "msg_seq", "pass_no", "case_no", *extra, *sm.tracked,
         f"matched_in + {hits} AS rows_matched",
     )
-    return FoldResult(inserted, existing, updates)
+    return FoldResult(inserted, existing, updates, _row_steps(p1, sm, in_cols) if steps else None)

@@ -20,7 +20,7 @@ from quayflow.functions.text import INTEGER_PATTERN, message_type, too_short
 from quayflow.operators.fold import FoldResult, StateMachine, apply_ordered_changes, compile_state_machine
 from quayflow.operators.ids import dense_ids, quantile_splits
 from quayflow.plans.extract import change_rows, fired_cases, pass_rows, set_value, set_value_sql
-from quayflow.plans.rules import Rules, Target, load_rules
+from quayflow.plans.rules import Case, Rules, Target, iter_cases, load_rules
 from quayflow.sources.broker import distinct_messages, read_broker_table
 
 PORT_CALLS = "port_calls"
@@ -117,7 +117,7 @@ class Pipeline:
     def passes(self) -> DataFrame:
         types = self.rules.types
         routed = distinct_messages(self.broker, lambda text: message_type(text).isin(types))
-        return pass_rows(routed, self.rules, keep=["raw", "text"])
+        return pass_rows(routed, self.rules, keep=["raw", "text", "received_at"])
 
     def share_extraction(self) -> None:
         """Keep the pass rows for a job that derives several outputs from them
@@ -143,10 +143,12 @@ class Pipeline:
         id_start: int | Column = 1,
         actions: tuple[str, ...] = ("insert", "update"),
         changes: DataFrame | None = None,
+        carry: tuple[str, ...] = (),
     ) -> DataFrame:
         """Accepted changes of one target, shaped for the ordered-change operator.
 
-        Inserts get their ids here: dense from ``id_start`` in change order."""
+        Inserts get their ids here: dense from ``id_start`` in change order.  ``carry``
+        gives more columns to keep, as SQL over the message's own."""
         sm = self.state_machine(target)
         tgt = sm.target
         ch = (changes if changes is not None else self.changes).where(
@@ -165,6 +167,7 @@ class Pipeline:
                 "pass_no",
                 "case_no",
                 "msg_type",
+                *carry,
                 "action = 'insert' AS is_insert",
                 f"CAST(CASE WHEN action = 'insert' THEN -1 ELSE {upd_index} END AS INT) AS upd",
                 f"CASE WHEN action = 'insert' THEN {state0} END AS s0",
@@ -202,6 +205,40 @@ class Pipeline:
             self.release(self._cache.pop("last_log", None))
         return self._cache[key]
 
+    def versions(self, target: str = PORT_CALLS) -> DataFrame:
+        """Every version of every row inserted into an initially empty target.
+
+        A row's first version is its insert.  Each later message that changes a value
+        gives the next one, with all values after that message; ``valid_to`` is when the
+        following version began."""
+        sm = self.state_machine(target)
+        tgt = sm.target
+        log = self.target_log(target, carry=("unix_micros(received_at) AS received",))
+        n = self.fold_partitions or self.partitions_for(self._cache["last_log"])
+        steps = apply_ordered_changes(log, sm, None, n, steps=True).steps
+        inserts = log.where("is_insert")
+
+        def is_set(column: str) -> str:
+            setting = [i for i, (t, p, c) in enumerate(sm.cases) if column in self.case(t, p, c).set]
+            return f"(is_insert OR upd IN ({', '.join(map(str, setting)) or 'NULL'}))"
+
+        # Within a row, by change order; a row's versions are few beside the table.
+        so_far = f"OVER (PARTITION BY {tgt.id} ORDER BY msg_seq, pass_no, case_no)"
+        after = [f"last(CASE WHEN {is_set(c)} THEN struct({c} AS v) END, true) {so_far}.v AS {c}" for c in tgt.column_names]
+        ends = f"lead(msg_seq) {so_far} IS DISTINCT FROM msg_seq AS last_of_message"
+        states = inserts.unionByName(steps).selectExpr(tgt.id, "msg_seq", "pass_no", "case_no", "received", ends, *after).where("last_of_message")
+        values = f"struct({', '.join(tgt.column_names)})"
+        changed = states.selectExpr("*", f"lag({values}) {so_far} IS DISTINCT FROM {values} AS changed").where("changed")
+        by_version = f"OVER (PARTITION BY {tgt.id} ORDER BY msg_seq)"
+        return changed.selectExpr(
+            f"CAST({tgt.id} AS BIGINT) AS {tgt.id}", f"row_number() {by_version} AS version", "msg_seq",
+            "timestamp_micros(received) AS valid_from", f"timestamp_micros(lead(received) {by_version}) AS valid_to",
+            *[f"CAST({c.name} AS {'INT' if c.type == 'int' else 'STRING'}) AS {c.name}" for c in tgt.columns],
+        )
+
+    def case(self, msg_type: str, pass_no: int, case_no: int) -> Case:
+        return next(c for t, p, c in iter_cases(self.rules) if (t, p.pass_no, c.case_no) == (msg_type, pass_no, case_no))
+
     # --- outputs ------------------------------------------------------------------
     def port_calls(
         self,
