@@ -187,7 +187,7 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- per-rule views ----------------------------------------------------------------
 
 
-def _cases(pl: Pipeline, msg_type: str, value: int, action: str) -> list[tuple[int, int]]:
+def rule_cases(pl: Pipeline, msg_type: str, value: int, action: str) -> list[tuple[int, int]]:
     rs = pl.rules.by_type[msg_type]
     return [
         (p.pass_no, c.case_no)
@@ -197,7 +197,7 @@ def _cases(pl: Pipeline, msg_type: str, value: int, action: str) -> list[tuple[i
     ]
 
 
-def _case_filter(msg_type: str, cases: list[tuple[int, int]]):
+def case_filter(msg_type: str, cases: list[tuple[int, int]]):
     cond = F.lit(False)
     for p, c in cases:
         cond = cond | ((F.col("pass_no") == p) & (F.col("case_no") == c))
@@ -208,15 +208,15 @@ def _applied_updates(spark: SparkSession, data_dir: str, msg_type: str, value: i
     pl = port_call_pipeline(spark, data_dir)
     res = pl.fold(PORT_CALLS)
     # the name cell as written: an empty name (which matches nothing) stays empty text
-    return res.updates.where(_case_filter(msg_type, _cases(pl, msg_type, value, "update"))).withColumn(
+    return res.updates.where(case_filter(msg_type, rule_cases(pl, msg_type, value, "update"))).withColumn(
         "vslname", F.coalesce(F.col("key"), F.lit(""))
     )
 
 
 def _accepted_inserts(spark: SparkSession, data_dir: str, msg_type: str, value: int) -> DataFrame:
     pl = port_call_pipeline(spark, data_dir)
-    cases = _cases(pl, msg_type, value, "insert")
-    ch = pl.changes.where(F.col("accepted") & (F.col("target") == PORT_CALLS) & _case_filter(msg_type, cases))
+    cases = rule_cases(pl, msg_type, value, "insert")
+    ch = pl.changes.where(F.col("accepted") & (F.col("target") == PORT_CALLS) & case_filter(msg_type, cases))
     return ch
 
 
@@ -335,7 +335,7 @@ def vessel_call_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _yyyymmdd(c: str):
+def valid_date(c: str):
     col = F.col(c)
     return F.when(col.rlike(r"^[0-9]{8}$"), F.try_to_date(col, "yyyyMMdd"))
 
@@ -343,7 +343,7 @@ def _yyyymmdd(c: str):
 def call_stay_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned stay of each call in whole days, where both dates are valid."""
     pc = port_calls(spark, data_dir)
-    b, u = _yyyymmdd("berpln"), _yyyymmdd("unberpln")
+    b, u = valid_date("berpln"), valid_date("unberpln")
     return pc.where(b.isNotNull() & u.isNotNull()).select(
         "id", "vslname", "port", F.datediff(u, b).cast("int").alias("stay_days")
     )

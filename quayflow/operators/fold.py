@@ -34,7 +34,7 @@ steps in, so earlier rows are joined only with chunks that touch them.
 from __future__ import annotations
 
 import itertools
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -82,6 +82,17 @@ class StateMachine:
             for g, st in zip(self.guard_cols, self.strides())
         )
 
+    def with_questions(self) -> StateMachine:
+        """The same machine with a second set of cases after the first: each matches the
+        rows that the update would match, and changes nothing."""
+        same = np.tile(np.arange(self.n_states), (len(self.app), 1))
+        return replace(
+            self,
+            app=np.concatenate([self.app, self.app]),
+            trans=np.concatenate([self.trans, same]),
+            setc=np.concatenate([self.setc, np.zeros_like(self.setc)]),
+        )
+
     def case_index(self) -> dict[tuple[str, int, int], int]:
         return {c: i for i, c in enumerate(self.cases)}
 

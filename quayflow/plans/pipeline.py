@@ -205,6 +205,12 @@ class Pipeline:
             self.release(self._cache.pop("last_log", None))
         return self._cache[key]
 
+    def fold_with_steps(self, target: str = PORT_CALLS, carry: tuple[str, ...] = ()) -> tuple[DataFrame, FoldResult]:
+        """The change log of an initially empty target, and its fold with all steps of every row."""
+        log = self.target_log(target, carry=carry)
+        n = self.fold_partitions or self.partitions_for(self._cache["last_log"])
+        return log, apply_ordered_changes(log, self.state_machine(target), None, n, steps=True)
+
     def versions(self, target: str = PORT_CALLS) -> DataFrame:
         """Every version of every row inserted into an initially empty target.
 
@@ -213,9 +219,8 @@ class Pipeline:
         following version began."""
         sm = self.state_machine(target)
         tgt = sm.target
-        log = self.target_log(target, carry=("unix_micros(received_at) AS received",))
-        n = self.fold_partitions or self.partitions_for(self._cache["last_log"])
-        steps = apply_ordered_changes(log, sm, None, n, steps=True).steps
+        log, result = self.fold_with_steps(target, ("unix_micros(received_at) AS received",))
+        steps = result.steps
         inserts = log.where("is_insert")
 
         def is_set(column: str) -> str:

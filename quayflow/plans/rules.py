@@ -11,7 +11,7 @@ and (b) the state machine the ordered-change operator runs on.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,6 +115,15 @@ class Rules:
         return build_rules([self.by_type[t] for t in types if t in self.by_type])
 
 
+def without_cases(rules: Rules, msg_type: str, values: list[int]) -> Rules:
+    """The rules without the cases of some dispatch keys of one message type."""
+    changed = dict(rules.by_type)
+    if msg_type in changed:
+        passes = (replace(p, cases=tuple(c for c in p.cases if c.value not in values)) for p in changed[msg_type].passes)
+        changed[msg_type] = replace(changed[msg_type], passes=tuple(passes))
+    return build_rules(list(changed.values()))
+
+
 def _source(spec: Any) -> Source:
     if isinstance(spec, bool):
         raise ValueError(f"bad value source {spec!r}")
