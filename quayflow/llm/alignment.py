@@ -14,13 +14,14 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayflow.llm.arrow import map_batches, schema_like, whole_groups
+from quayflow.llm.arrow import as_lists, in_runs, map_batches, schema_like, whole_groups
 from quayflow.llm.bpe import WORD, byte_characters
 from quayflow.llm.joins import join_counted
 from quayflow.llm.perfect_hash import PerfectHash
@@ -30,6 +31,11 @@ from quayflow.session import ensure_checkpoint_dir, ensure_package_shipped, work
 SIDE = 1 << 32
 #: Bytes of text that are aligned at once, about.
 PIECE = 1 << 21
+TEXTS_AT_ONCE = 128
+#: Rows of a batch of results.
+ROWS_AT_ONCE = 1024
+#: Distinct pairs that a task holds while it counts; with more it hands on what it has.
+HELD_PAIRS = 400_000
 #: Pairs in one hash, about.
 BLOCK = 1 << 16
 #: Vectors summed by one task in a round.
@@ -70,7 +76,7 @@ class Tokenizers:
             self.opened = tiktoken.Encoding("bytes", pat_str=WORD.pattern, mergeable_ranks=self.ranks, special_tokens={}), pieces, written
         return self.opened
 
-    def encode(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
+    def encode(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of both for each text; none for a text that they don't both give back."""
         whole, pieces, written = self.open()
         a = [whole.encode_ordinary(" " + text) if text else [] for text in texts]
@@ -78,7 +84,7 @@ class Tokenizers:
         for i, text in enumerate(texts):
             if not text or b"".join(map(written.__getitem__, b[i])) != b" " + text.encode():
                 a[i], b[i] = [], []
-        return a, b
+        return [np.array(ids, np.int32) for ids in a], [np.array(ids, np.int32) for ids in b]
 
     def lengths(self) -> tuple[np.ndarray, np.ndarray]:
         """The number of bytes of every token."""
@@ -145,11 +151,13 @@ def tokens(docs: DataFrame, tokenizers) -> DataFrame:
     """Every text cut by both tokenizers, written down: ``row``, ``id``, ``a`` and ``b``."""
 
     def cut(batch: pa.RecordBatch) -> dict:
-        a, b = tokenizers.value.encode(batch["text"].to_pylist())
-        return {"row": batch["row"], "id": batch["id"], "a": pa.array(a, pa.list_(pa.int32())), "b": pa.array(b, pa.list_(pa.int32()))}
+        # As Python objects ids take many times their size, so few texts are cut at once.
+        found = [tokenizers.value.encode(some) for some in in_runs(batch["text"], TEXTS_AT_ONCE)]
+        a, b = (as_lists(list(chain.from_iterable(side))) for side in zip(*found)) if found else (as_lists([]),) * 2
+        return {"row": batch["row"], "id": batch["id"], "a": a, "b": b}
 
     path = work_dir(docs.sparkSession, "tokens")
-    map_batches(docs, cut, schema_like(docs, ["row", "id"], "a array<int>, b array<int>")).write.parquet(path)
+    map_batches(docs, cut, schema_like(docs, ["row", "id"], "a array<int>, b array<int>"), ROWS_AT_ONCE).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
@@ -159,22 +167,21 @@ def counted_in_tasks(cut: DataFrame, lengths) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        waiting, size = [(np.empty(0, np.int64), np.empty(0, np.int64))], 0
         part = TaskContext.get().partitionId()
+        pairs = n = np.empty(0, np.int64)
 
-        def added() -> tuple[np.ndarray, np.ndarray]:
-            pairs, at = np.unique(np.concatenate([p for p, _ in waiting]), return_inverse=True)
-            return pairs, np.bincount(at, np.concatenate([n for _, n in waiting]), len(pairs)).astype(np.int64)
+        def as_batch() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), part, np.int32)), pa.array(pairs), pa.array(n)], ["part", "pair", "n"])
 
         for batch in batches:
             for _, a, b, _, _ in in_pieces(batch):
-                waiting.append(np.unique(Alignment(a, b, lengths.value).pairs, return_counts=True))
-                size += len(waiting[-1][0])
-                if size > MOST_BROADCAST:
-                    pairs, n = added()
-                    waiting, size = [(pairs, n)], 0
-        pairs, n = added()
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), part, np.int32)), pa.array(pairs), pa.array(n)], ["part", "pair", "n"])
+                more, times = np.unique(Alignment(a, b, lengths.value).pairs, return_counts=True)
+                pairs, at = np.unique(np.concatenate([pairs, more]), return_inverse=True)
+                n = np.bincount(at, np.concatenate([n, times]), len(pairs)).astype(np.int64)
+                if len(pairs) > HELD_PAIRS:
+                    yield as_batch()
+                    pairs = n = np.empty(0, np.int64)
+        yield as_batch()
 
     return cut.select("a", "b").mapInArrow(count, "part int, pair bigint, n bigint").checkpoint()
 
@@ -315,7 +322,7 @@ def aligned(cut: DataFrame, lengths, counts) -> DataFrame:
         links = pa.array(columns.pop("links"), pa.list_(pa.struct([("pair", pa.int64()), ("n", pa.int64())])))
         return {"row": batch["row"], "id": batch["id"], "links": links, "groups": pa.array(columns.pop("groups"), pa.string())} | {name: pa.array(v, pa.int64()) for name, v in columns.items()}
 
-    return map_batches(cut, report, schema_like(cut, ["row", "id"], f"{REPORT}, {more}"))
+    return map_batches(cut, report, schema_like(cut, ["row", "id"], f"{REPORT}, {more}"), ROWS_AT_ONCE)
 
 
 def joined_counts(found: DataFrame, counted: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -13,15 +14,18 @@ from pyspark.sql.types import StructField, StructType
 from quayflow.session import ensure_package_shipped
 
 
-def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str | StructType) -> DataFrame:
-    """Apply ``function`` to every Arrow batch; it returns columns by name."""
+def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str | StructType, rows: int | None = None) -> DataFrame:
+    """Apply ``function`` to every Arrow batch; it returns columns by name.
+
+    ``rows`` cuts batches into smaller ones, for results that are larger than their input."""
     ensure_package_shipped(df.sparkSession)
     names = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fieldNames()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = function(batch)
-            yield pa.RecordBatch.from_arrays([as_array(columns[name]) for name in names], names)
+            for start in range(0, max(batch.num_rows, 1), rows or max(batch.num_rows, 1)):
+                columns = function(batch.slice(start, rows))
+                yield pa.RecordBatch.from_arrays([as_array(columns[name]) for name in names], names)
 
     return df.mapInArrow(run, schema)
 
@@ -45,6 +49,18 @@ def utf8_texts(column: pa.Array) -> list[bytes]:
     return [value or b"" for value in column.cast(pa.binary()).to_pylist()]
 
 
+def in_runs(column: pa.Array, rows: int) -> Iterator[list]:
+    """The values of a column as Python objects, a few rows at a time: they take many times their size."""
+    for start in range(0, len(column), rows):
+        yield column.slice(start, rows).to_pylist()
+
+
+def as_lists(values: list[np.ndarray]) -> pa.ListArray:
+    """Arrays of 32-bit numbers as a column of lists."""
+    offsets = np.cumsum([0, *map(len, values)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *values])))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Sorted batches, put together so that no group of equal keys is split."""
     waiting: list[pa.RecordBatch] = []
