@@ -12,21 +12,20 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayflow.llm.arrow import id_and_text, map_batches, schema_like
+from quayflow.llm.arrow import as_lists, id_and_text, in_runs, map_batches, schema_like
 
 #: How byte-level vocabularies cut text into words, as published with them.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 SPACES = re.compile(r"\s\s")
-ROWS_AT_ONCE = 1024
+ROWS_AT_ONCE = 512
 NEVER = 1 << 60
 
 
@@ -41,9 +40,9 @@ def byte_characters() -> dict[str, int]:
 class Vocabulary:
     """Tokens, merge ranks and special tokens of one vocabulary file."""
 
-    def __init__(self, path: str, kept_words: int = 700_000):
+    def __init__(self, path: str, kept_words: int = 250_000):
         """``kept_words``: words and pieces remembered by a task before it starts anew,
-        at about 200 bytes each."""
+        at about 180 bytes each."""
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
         of_character = byte_characters()
@@ -69,10 +68,11 @@ class Vocabulary:
         self.state_text, self.state_tokens, self.state_of = [b""], [[]], {b"": 0}
         self.steps: dict[int, int] = {}
         self.kept_words = kept_words
-        #: Ids of words, and of the pieces that texts are cut into.  A word of letters
+        #: Ids of words, and of the pieces that texts are cut into, each id as the character
+        #: of that number: short strings are small and quick to put together.  A word of letters
         #: after a space is also a piece, and is kept only as that.
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, str] = {}
+        self.pieces: dict[str, str] = {}
         self.stable: dict[int, bool] = {}
 
     def edge(self, token: int, side: int) -> list[tuple[int, int]]:
@@ -156,17 +156,17 @@ class Vocabulary:
             ids.reverse()
             text = word.decode()
             if is_piece(text):
-                self.pieces[text[1:]] = tuple(ids)
+                self.pieces[text[1:]] = as_characters(ids)
             else:
-                self.known[text] = tuple(ids)
+                self.known[text] = as_characters(ids)
             before = word
 
-    def ids_of(self, word: str) -> tuple[int, ...] | None:
+    def ids_of(self, word: str) -> str | None:
         """The ids of a word that was learned before."""
         return self.pieces.get(word[1:]) if is_piece(word) else self.known.get(word)
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """Token ids of each text; special tokens written in a text get their own id.
+    def encode(self, texts: list[str]) -> list[str]:
+        """Token ids of each text, as characters; special tokens written in a text get their own id.
 
         Texts are cut at single spaces and line ends first, because a cut there
         never changes the words, and most pieces are known from before.
@@ -185,14 +185,14 @@ class Vocabulary:
         mixed = {piece: WORD.findall(piece[1:] if piece[:1] == " " else piece if piece[:1] == "\n" else " " + piece) for piece in new if not piece.isalpha()}
         self.learn(plain.union(word for word in set().union(*mixed.values()) if self.ids_of(word) is None))
         for piece, found in mixed.items():
-            self.pieces[piece] = tuple(chain.from_iterable(map(self.ids_of, found)))
+            self.pieces[piece] = "".join(map(self.ids_of, found))
         encoded = []
         for split, pieces in zip(parts, cut):
-            ids = list(chain.from_iterable(map(self.pieces.__getitem__, pieces[0])))
+            ids = list(map(self.pieces.__getitem__, pieces[0]))
             for token, more in zip(split[1::2], pieces[1:]):
-                ids.append(self.special[token])
-                ids.extend(chain.from_iterable(map(self.pieces.__getitem__, more)))
-            encoded.append(ids)
+                ids.append(chr(self.special[token]))
+                ids.extend(map(self.pieces.__getitem__, more))
+            encoded.append("".join(ids))
         return encoded
 
     def cut(self, text: str) -> list[str]:
@@ -210,24 +210,43 @@ def is_piece(word: str) -> bool:
     return word[:1] == " " and word[1:].isalpha()
 
 
-def in_runs(column: pa.Array) -> Iterator[list]:
-    """The values of a column, a few rows at a time: as Python objects, words and ids
-    take many times their size."""
-    for start in range(0, len(column), ROWS_AT_ONCE):
-        yield column.slice(start, ROWS_AT_ONCE).to_pylist()
+def as_characters(ids: list[int]) -> str:
+    return "".join(map(chr, ids))
+
+
+def from_characters(ids: str) -> np.ndarray:
+    return np.frombuffer(ids.encode("utf-32-le", "surrogatepass"), np.int32)
 
 
 def as_ids(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """Token ids of every text of a column."""
-    ids = [np.array(x, np.int32) for some in in_runs(texts) for x in vocabulary.encode([text or "" for text in some])]
-    offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+    return as_lists([from_characters(ids) for some in in_runs(texts, ROWS_AT_ONCE) for ids in vocabulary.encode([text or "" for text in some])])
+
 
+class TokenTexts:
+    """The bytes of all tokens, end to end."""
 
-def as_texts(ids: pa.Array, bytes_of: list[bytes]) -> pa.Array:
-    """Texts of a column of token ids; bytes that are no UTF-8 become U+FFFD."""
-    token = bytes_of.__getitem__
-    return pa.array([b"".join(map(token, x or ())).decode("utf-8", "replace") for some in in_runs(ids) for x in some], pa.string())
+    def __init__(self, bytes_of: list[bytes]):
+        self.data = np.frombuffer(b"".join(bytes_of), np.uint8)
+        self.sizes = np.array(list(map(len, bytes_of)), np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """Texts of a column of token ids; bytes that are no UTF-8 become U+FFFD."""
+        return pa.concat_arrays([self.decode_some(ids.slice(i, ROWS_AT_ONCE)) for i in range(0, max(len(ids), 1), ROWS_AT_ONCE)])
+
+    def decode_some(self, ids: pa.ListArray) -> pa.Array:
+        tokens = ids.flatten().to_numpy()
+        sizes = self.sizes[tokens]
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        data = self.data[np.arange(ends[-1]) + np.repeat(self.starts[tokens] - ends[:-1], sizes)]
+        counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+        edges = ends[np.concatenate(([0], np.cumsum(counts)))].astype(np.int32)
+        texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(edges), pa.py_buffer(data)])
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([text.decode("utf-8", "replace") for text in texts.to_pylist()], pa.string())
 
 
 def encode(df: DataFrame, vocabulary_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -242,31 +261,33 @@ def encode(df: DataFrame, vocabulary_file: str, id_col: str = "doc_id", text_col
         return {"id": batch["id"], "ids": as_ids(batch["text"], vocabulary.value)}
 
     docs = id_and_text(df, id_col, text_col)
-    return map_batches(docs, run, schema_like(docs, ["id"], "ids array<int>")).withColumnRenamed("id", id_col)
+    return map_batches(docs, run, schema_like(docs, ["id"], "ids array<int>"), ROWS_AT_ONCE).withColumnRenamed("id", id_col)
 
 
 def decode(df: DataFrame, vocabulary_file: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
     """Texts of token ids: ``id_col``, ``ids`` and ``text``; null ids give an empty text."""
-    bytes_of = df.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary_file).bytes_of)
+    texts = df.sparkSession.sparkContext.broadcast(TokenTexts(Vocabulary(vocabulary_file).bytes_of))
 
     def run(batch: pa.RecordBatch) -> dict:
-        return {"id": batch["id"], "ids": batch["ids"], "text": as_texts(batch["ids"], bytes_of.value)}
+        return {"id": batch["id"], "ids": batch["ids"], "text": texts.value.decode(batch["ids"])}
 
     rows = df.select(F.col(id_col).alias("id"), F.col(ids_col).alias("ids"))
-    return map_batches(rows, run, schema_like(rows, ["id"], "ids array<int>, text string")).withColumnRenamed("id", id_col)
+    return map_batches(rows, run, schema_like(rows, ["id"], "ids array<int>, text string"), ROWS_AT_ONCE).withColumnRenamed("id", id_col)
 
 
 def encode_and_decode(df: DataFrame, vocabulary_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The same as ``decode`` of ``encode``, in one pass: the ids of every text and the
     text that they stand for, without a second set of Python workers."""
-    vocabulary = df.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary_file))
+    opened = Vocabulary(vocabulary_file)
+    sent = df.sparkSession.sparkContext.broadcast((opened, TokenTexts(opened.bytes_of)))
 
     def run(batch: pa.RecordBatch) -> dict:
-        ids = as_ids(batch["text"], vocabulary.value)
-        return {"id": batch["id"], "ids": ids, "text": as_texts(ids, vocabulary.value.bytes_of)}
+        vocabulary, token_texts = sent.value
+        ids = as_ids(batch["text"], vocabulary)
+        return {"id": batch["id"], "ids": ids, "text": token_texts.decode(ids)}
 
     docs = id_and_text(df, id_col, text_col)
-    return map_batches(docs, run, schema_like(docs, ["id"], "ids array<int>, text string")).withColumnRenamed("id", id_col)
+    return map_batches(docs, run, schema_like(docs, ["id"], "ids array<int>, text string"), ROWS_AT_ONCE).withColumnRenamed("id", id_col)
 
 
 def token_digests(df: DataFrame, vocabulary_file: str) -> DataFrame:
