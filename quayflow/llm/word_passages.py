@@ -16,19 +16,21 @@ shorter; a text is a path through it.  An edge that is passed twice is a repeate
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayflow.llm.arrow import map_batches, schema_like, utf8_texts
 from quayflow.llm.joins import join_counted
 from quayflow.llm.parts import PartHashes
 from quayflow.llm.passages import in_pieces, joined_by_row
-from quayflow.session import ensure_checkpoint_dir
+from quayflow.session import ensure_checkpoint_dir, work_dir
 
 WORDS = 35
 #: Words of a mark.
@@ -36,6 +38,25 @@ MARK = 12
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
+@contextmanager
+def tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that writes rows which are read more than once as a table.
+
+    Packed, a table is far smaller than a checkpoint.  At the end the tables are removed."""
+    folder = work_dir(spark, "tables")
+
+    def written(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return spark.read.parquet(path)
+
+    try:
+        yield written
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def words_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of texts laid end to end, and where each text's words end."""
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
@@ -71,7 +92,7 @@ def bundles(words: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarra
     return text, first - begins[text], last - begins[text], marks[at].view(np.int64), whole.view(np.int64)
 
 
-def shared_bundles(docs: DataFrame, length: int) -> DataFrame:
+def shared_bundles(docs: DataFrame, length: int, written: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Bundles whose mark occurs elsewhere, with their neighbours in the text.
 
     ``forks`` tells whether the mark also stands among other words; ``before`` and
@@ -87,14 +108,20 @@ def shared_bundles(docs: DataFrame, length: int) -> DataFrame:
         columns = map(np.concatenate, zip(*found, (np.empty(0, np.int64),) * 5))
         return dict(zip(("row", "first", "last", "mark", "bundle"), map(pa.array, columns)))
 
-    found = map_batches(docs, find, "row bigint, first bigint, last bigint, mark bigint, bundle bigint").withColumns({c: F.col(c).cast("int") for c in ("first", "last")}).checkpoint()
+    found = map_batches(docs, find, "row bigint, first bigint, last bigint, mark bigint, bundle bigint").withColumns({c: F.col(c).cast("int") for c in ("first", "last")})
+    with tables(docs.sparkSession) as briefly:
+        return written(with_neighbours(briefly(found)))
+
+
+def with_neighbours(found: DataFrame) -> DataFrame:
+    """The bundles whose mark occurs more than once, and the bundles beside them."""
     marks = found.groupBy("mark").agg(F.count("*").alias("n"), (F.min("bundle") != F.max("bundle")).alias("forks")).where("n > 1").checkpoint()
     shared = join_counted(found, marks, "mark", "n", found.count())
     texts = shared.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("first", "last", "bundle", "forks"))).alias("all"))
     neighbours = """transform(all, (b, i) -> named_struct('first', b.first, 'last', b.last, 'bundle', b.bundle, 'forks', b.forks,
         'before', IF(get(all, i - 1).last + 1 = b.first, get(all, i - 1).bundle, NULL),
         'after', IF(get(all, i + 1).first = b.last + 1, get(all, i + 1).bundle, NULL)))"""
-    return texts.select("row", F.inline(F.expr(neighbours))).checkpoint()
+    return texts.select("row", F.inline(F.expr(neighbours)))
 
 
 def paths(shared: DataFrame) -> DataFrame:
@@ -120,9 +147,9 @@ def paths(shared: DataFrame) -> DataFrame:
     return headed.groupBy(F.col("head").alias("bundle")).agg(F.max("n").alias("n"), F.sum("edges").alias("edges"))
 
 
-def repeated_edges(docs: DataFrame, length: int) -> DataFrame:
+def repeated_edges(docs: DataFrame, length: int, written: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Runs of edges that are passed more than once: ``row``, ``first`` and ``last`` start."""
-    shared = shared_bundles(docs, length)
+    shared = shared_bundles(docs, length, written)
     whole = join_counted(shared.select("row", "first", "bundle"), paths(shared).checkpoint(), "bundle", "n", shared.count())
     # Of equal bundles one is taken apart, to be compared with the others of its mark.
     apart = shared.where("forks").groupBy("bundle").agg(F.min(F.struct("row", "first", "last")).alias("one")).select("one.*")
@@ -144,7 +171,7 @@ def repeated_edges(docs: DataFrame, length: int) -> DataFrame:
     listed = places.groupBy("row").agg(F.collect_set(F.struct("first", "last", "apart")).alias("places"))
     # Equal texts have the same words in the same places, so one of them is enough.
     texts = joined_by_row(docs, listed, "inner").dropDuplicates(["row"])
-    seen = texts.mapInArrow(read, "row bigint, first int, last int, words binary").checkpoint()
+    seen = written(texts.mapInArrow(read, "row bigint, first int, last int, words binary"))
     twice = seen.groupBy("words").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
     return join_counted(seen, twice, "words", "n", seen.count()).select("row", "first", "last")
 
@@ -160,10 +187,13 @@ def without_passages(docs: DataFrame, length: int = WORDS) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.xxhash64("text").alias("row"), "doc_id", "text")
-    runs = repeated_edges(rows.select("row", "text"), length)
     # All of a text that has a copy repeats; the run is cut to its length below.
     copied = rows.groupBy("row").agg(F.count("*").alias("n")).where("n > 1").select("row", F.lit(0).alias("first"), F.lit((1 << 31) - 1).alias("last"))
-    listed = runs.unionByName(copied).groupBy("row").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("runs"))
+    with tables(docs.sparkSession) as written:
+        runs = repeated_edges(rows.select("row", "text"), length, written).unionByName(copied)
+        listed = runs.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("runs"))
+        # The lists are a checkpoint from here on and need no table.
+        joined = joined_by_row(rows, listed, "left")
 
     def cut(batch: pa.RecordBatch) -> dict:
         sizes, spans, kept = [], [], []
@@ -182,7 +212,7 @@ def without_passages(docs: DataFrame, length: int = WORDS) -> DataFrame:
         return {"doc_id": batch["doc_id"], "n_words": pa.array(sizes, pa.int64()), "spans": pa.array(spans, SPANS), "kept": pa.array(kept, pa.string())}
 
     schema = schema_like(docs, ["doc_id"], "n_words bigint, spans array<struct<start:bigint,end:bigint>>, kept string")
-    return map_batches(joined_by_row(rows, listed, "left"), cut, schema)
+    return map_batches(joined, cut, schema)
 
 
 def passage_report(docs: DataFrame) -> DataFrame:
