@@ -8,7 +8,7 @@ materialises an intermediate result (a reliable checkpoint).
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -53,6 +53,7 @@ class Pipeline:
     rules: Rules
     n_id_buckets: int | None = None
     fold_partitions: int | None = None
+    message_columns: tuple[str, ...] = ()  # more columns of the messages that changes carry
     _cache: dict = field(default_factory=dict)
 
     @classmethod
@@ -117,7 +118,7 @@ class Pipeline:
     def passes(self) -> DataFrame:
         types = self.rules.types
         routed = distinct_messages(self.broker, lambda text: message_type(text).isin(types))
-        return pass_rows(routed, self.rules, keep=["raw", "text", "received_at"])
+        return pass_rows(routed, self.rules, keep=["raw", "text", *self.message_columns])
 
     def share_extraction(self) -> None:
         """Keep the pass rows for a job that derives several outputs from them
@@ -217,6 +218,9 @@ class Pipeline:
         A row's first version is its insert.  Each later message that changes a value
         gives the next one, with all values after that message; ``valid_to`` is when the
         following version began."""
+        if "received_at" not in self.message_columns:
+            dated = replace(self, message_columns=(*self.message_columns, "received_at"), _cache={})
+            return dated.versions(target)
         sm = self.state_machine(target)
         tgt = sm.target
         log, result = self.fold_with_steps(target, ("unix_micros(received_at) AS received",))
