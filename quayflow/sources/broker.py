@@ -30,11 +30,16 @@ def read_broker_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_broker_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None):
-    """The same records as a file stream: every new Parquet file is new records.
+    """The same records as a file stream: every new Parquet file is new records."""
+    return stream_table(spark, path, EDI_MESSAGES_SCHEMA, max_files_per_trigger)
 
-    ``path`` is the folder the broker table's files land in; a single file is
-    streamed through its folder with a name filter."""
-    reader = spark.readStream.schema(EDI_MESSAGES_SCHEMA)
+
+def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None):
+    """A Parquet table as a file stream.
+
+    ``path`` is the folder the table's files land in; a single file is streamed
+    through its folder with a name filter."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     jvm = spark.sparkContext._jvm

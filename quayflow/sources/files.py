@@ -33,20 +33,29 @@ def enable_gbk(spark: SparkSession) -> None:
 
 def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     """List a live folder of message files (no recursion into subfolders)."""
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "false")
-        .load(folder)
-        .select(
-            # the reader gives file:/..., a listing plain paths
-            F.regexp_replace("path", "^file:/+", "/").alias("path"),
-            F.col("modificationTime").alias("modification_time"),
-            "length",
-            "content",
-        )
+    return _as_listing(spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(folder))
+
+
+def _as_listing(files: DataFrame) -> DataFrame:
+    return files.select(
+        # the reader gives file:/..., a listing plain paths
+        F.regexp_replace("path", "^file:/+", "/").alias("path"),
+        F.col("modificationTime").alias("modification_time"),
+        "length",
+        "content",
     )
 
 
+def stream_drop_folder(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Watch a folder of message files, which need not exist yet; the rows are as a listing's."""
+    reader = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length bigint, content binary")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    parent, name = folder.rstrip("/").rsplit("/", 1)
+    # Braces make the path a pattern, and a pattern may match nothing.
+    return _as_listing(reader.load(f"{parent}/{{{name}}}"))
+
+
 def decode_gbk(files: DataFrame) -> DataFrame:
     """Add ``text`` (decoded, line breaks kept; NULL when not valid GBK) and ``valid``."""
     enable_gbk(files.sparkSession)
@@ -71,14 +80,14 @@ def files_in_folder(files: DataFrame, folder: str) -> DataFrame:
     return files.where(parent_folder() == F.lit(folder))
 
 
-def message_files(files: DataFrame, folder: str, splits_source: DataFrame | None = None) -> DataFrame:
+def message_files(files: DataFrame, folder: str, first: int = 1) -> DataFrame:
     """One message per file directly in ``folder``: ``msg_seq`` ranks files by name
-    from 1, ``raw`` is the decoded text without CR and LF (NULL if undecodable)."""
+    from ``first``, ``raw`` is the decoded text without CR and LF (NULL if undecodable)."""
     from quayflow.operators.ids import dense_ids, string_splits
 
     f = decode_gbk(files_in_folder(files, folder)).withColumn("file_name", file_name())
     splits = string_splits(f, "file_name", int(f.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranked = dense_ids(f, ["file_name"], splits, 1, "msg_seq")
+    ranked = dense_ids(f, ["file_name"], splits, first, "msg_seq")
     return ranked.select(
         "msg_seq",
         "file_name",
