@@ -60,9 +60,10 @@ def logged_statements(messages: DataFrame, rules: DataFrame) -> DataFrame:
     A message gives none in a pass if its width differs, if its key is no integer or has no
     case, or if the pass asks for cells beyond the width."""
     rows = messages.join(rules.where("NOT exists(positions, i -> i NOT BETWEEN 0 AND width)"), "msg_type")
-    rows = rows.withColumn("fields", _fields()).where(F.size("fields") == F.col("width"))
+    # As a generated column, the fields are cut once, not for every cell that is read from them.
+    rows = rows.withColumn("fields", F.explode(F.array(_fields()))).where(F.size("fields") == F.col("width"))
     # The position after the last field holds the whole message.
-    cells = F.transform("positions", lambda i: F.get(F.concat("fields", F.array(doubled_quotes("text"))), i))
+    cells = F.transform("positions", lambda i: F.when(i == F.col("width"), doubled_quotes("text")).otherwise(F.get("fields", i)))
     rows = rows.select("msg_seq", "msg_type", "pass_no", "factors", "cases", cells.alias("cells"))
     # A factor without a cell makes the key no integer.
     key = "array_join(transform(factors, i -> get(cells, i)), '', '?')"
