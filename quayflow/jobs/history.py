@@ -69,20 +69,22 @@ def lost_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pipeline, base = port_call_pipeline(spark, data_dir), read_base(spark, data_dir)
     order = ["msg_seq", "pass_no", "case_no"]
-    lost = pipeline.fold(PORT_CALLS, base).updates.where("rows_matched = 0").select(*order, "msg_type", F.col("key").alias("vslname")).checkpoint()
-    inserted = pipeline.changes.where(f"target = '{PORT_CALLS}' AND accepted AND action = 'insert'").selectExpr("key_val AS name", "msg_seq AS since")
+    # The log is extracted once, for both times that it is applied and for the names.
+    changes, machine = pipeline.target_log(PORT_CALLS), pipeline.state_machine()
+    partitions = pipeline.partitions_for(pipeline.accepted_changes(PORT_CALLS))
+    lost = apply_ordered_changes(changes, machine, base, partitions).updates.where("rows_matched = 0").select(*order, "msg_type", F.col("key").alias("vslname")).checkpoint()
+    inserted = pipeline.accepted_changes(PORT_CALLS).where("is_insert").selectExpr("key AS name", "msg_seq AS since")
     names = inserted.unionByName(base.selectExpr("vslname AS name", "CAST(NULL AS BIGINT) AS since")).groupBy("name")
     # Rows are never deleted, so a name is known from its first row on.
     names = names.agg(F.when(F.count("since") == F.count("*"), F.min("since")).alias("since")).withColumn("alike", F.expr(_alike("name"))).checkpoint()
     questions = lost.withColumn("alike", F.expr(_alike("vslname"))).join(names, "alike").where("name <> vslname").select(*order, "msg_type", "name").checkpoint()
 
-    machine = pipeline.state_machine()
     asked = questions.select(F.col("name").alias("key")).distinct()
-    log = pipeline.target_log(PORT_CALLS).join(asked, "key", "left_semi").withColumn("asks", F.lit(False))
+    log = changes.join(asked, "key", "left_semi").withColumn("asks", F.lit(False))
     number = "CASE " + " ".join(f"WHEN msg_type = '{t}' AND pass_no = {p} AND case_no = {c} THEN {i + len(machine.cases)}" for i, (t, p, c) in enumerate(machine.cases)) + " END"
     rows = questions.selectExpr("name AS key", *order, "msg_type", "false AS is_insert", f"{number} AS upd", "true AS asks")
     rows = log.unionByName(rows, allowMissingColumns=True)
-    answers = apply_ordered_changes(rows, machine.with_questions(), base.join(asked, F.col("vslname") == F.col("key"), "left_semi")).updates
+    answers = apply_ordered_changes(rows, machine.with_questions(), base.join(asked, F.col("vslname") == F.col("key"), "left_semi"), partitions).updates
     near = answers.where("asks AND rows_matched > 0").groupBy(*order).agg(F.sort_array(F.collect_set("key")).alias("near_names"))
 
     known = lost.join(names, F.col("vslname") == F.col("name")).where("since IS NULL OR since < msg_seq").select(*order, F.lit(True).alias("known"))
