@@ -33,3 +33,9 @@ def test_broadcast_only_the_case_table(spark, sf0001):
     pl = pc.port_call_pipeline(spark, sf0001)
     plan = _plan(pl.changes)
     assert plan.count("BroadcastExchange") == 1
+
+
+def test_rows_meet_only_the_cases_they_fire(spark, sf0001):
+    """The case value is a join key, not a condition checked for all cases of a pass."""
+    plan = _plan(pc.port_call_pipeline(spark, sf0001).changes)
+    assert re.search(r"BroadcastHashJoin \[[^\]]*dispatch_key", plan)
