@@ -39,3 +39,12 @@ def test_rows_meet_only_the_cases_they_fire(spark, sf0001):
     """The case value is a join key, not a condition checked for all cases of a pass."""
     plan = _plan(pc.port_call_pipeline(spark, sf0001).changes)
     assert re.search(r"BroadcastHashJoin \[[^\]]*dispatch_key", plan)
+
+
+def test_refusals_cut_messages_once(spark, sf0001):
+    """One scan for refused passes and changes, one for texts too short to have a type."""
+    plan = _plan(pc.port_call_pipeline(spark, sf0001).rejects())
+    assert plan.count("FileScan parquet") == 2
+    # copies are dropped after the refusals are found
+    assert plan.index("Aggregate") < plan.index("BroadcastHashJoin")
+    assert "Aggregate" not in plan[plan.index("BroadcastHashJoin"):]
