@@ -152,7 +152,7 @@ def quarantine_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes set aside for a broken limit (first failing column); written to a
     quarantine table and returned."""
     pl = port_call_pipeline(spark, data_dir)
-    q = pl.changes.where(~F.col("accepted")).select(
+    q = pl.failed_changes().select(
         "msg_seq", "pass_no", "case_no", "target", F.get("failed", 0).alias("column"), "raw"
     )
     out = os.path.join(work_dir(spark, "quarantine"), "quarantine")
