@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayflow.functions.text import message_type, record_fields, record_tag
+from quayflow.functions.text import record_fields, record_tag
 from quayflow.jobs.port_calls import port_calls, valid_date
 from quayflow.plans.extract import with_records
 from quayflow.plans.pipeline import table_path
@@ -59,7 +59,7 @@ def announced_voyages(messages: DataFrame) -> DataFrame:
 def voyage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Voyages announced in vessel lists against live port calls, with what is missing on either side."""
     broker = read_broker_table(spark, table_path(data_dir, "edi_messages"))
-    lists = announced_voyages(distinct_messages(broker, lambda text: message_type(text).isin(list(LISTS))))
+    lists = announced_voyages(distinct_messages(broker, list(LISTS)))
     calls = port_calls(spark, data_dir).where("canceled = 9").selectExpr(
         "vslname", "inline(array(struct('export' AS direction, expvoy AS voyage), struct('import' AS direction, impvoy AS voyage)))"
     )

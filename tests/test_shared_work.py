@@ -71,3 +71,8 @@ def test_a_task_gets_few_changes(spark, folder):
 def test_messages_are_cut_without_patterns(spark, folder):
     changes = Pipeline.from_dir(spark, folder).port_call_pipeline().changes
     assert "regexp_replace" not in _plan(changes)
+
+
+def test_records_are_cut_once_for_all_passes(spark, folder):
+    """One split into records, and one of each record into fields."""
+    assert _plan(Pipeline.from_dir(spark, folder).port_call_pipeline().changes).count("split(") == 2

@@ -14,6 +14,7 @@ from quayflow.functions.text import (
     record_fields,
     split_records,
     too_short,
+    type_of_raw,
 )
 
 
@@ -110,3 +111,9 @@ def test_kafka_records_become_messages(spark):
     assert len({r.msg_seq for r in got}) == 3
     assert got[0].msg_seq + 1 == got[1].msg_seq
     assert "key" not in got[0].asDict()
+
+
+def test_type_is_found_past_line_breaks(spark):
+    raws = ["00:FTVD7D:R", "0\r\n0:FT\nVD7D:R", "\n" * 12 + "00:FTVD7D", "00:FTVD7", "00:FTVD7\n", "新00:FTVD7D", "", None]
+    rows = spark.createDataFrame([(r,) for r in raws], "raw string").select(type_of_raw("raw").alias("t"))
+    assert [r.t for r in rows.collect()] == ["FTVD7D"] * 3 + [None, None, ":FTVD7", None, None]
