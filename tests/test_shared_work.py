@@ -76,3 +76,10 @@ def test_messages_are_cut_without_patterns(spark, folder):
 def test_records_are_cut_once_for_all_passes(spark, folder):
     """One split into records, and one of each record into fields."""
     assert _plan(Pipeline.from_dir(spark, folder).port_call_pipeline().changes).count("split(") == 2
+
+
+def test_a_target_is_changed_from_its_own_passes_only(spark, folder):
+    """Port calls do not need the pass that archives the text."""
+    pipeline = Pipeline.from_dir(spark, folder).port_call_pipeline()
+    cut = [_plan(changes).count("named_struct(pass_no") for changes in (pipeline.changes_of(PORT_CALLS), pipeline.changes)]
+    assert cut == [2, 4]
