@@ -83,3 +83,10 @@ def test_a_target_is_changed_from_its_own_passes_only(spark, folder):
     pipeline = Pipeline.from_dir(spark, folder).port_call_pipeline()
     cut = [_plan(changes).count("named_struct(pass_no") for changes in (pipeline.changes_of(PORT_CALLS), pipeline.changes)]
     assert cut == [2, 4]
+
+
+def test_values_are_not_searched_for_by_column(spark, folder):
+    pipeline = Pipeline.from_dir(spark, folder).port_call_pipeline()
+    plan = _plan(pipeline.accepted_changes(PORT_CALLS)).split("Initial Plan")[0]
+    assert plan.count("array_position(") <= 1  # the key
+    pipeline.release()
