@@ -85,6 +85,16 @@ def test_a_target_is_changed_from_its_own_passes_only(spark, folder):
     assert cut == [2, 4]
 
 
+def test_values_are_read_once_for_all_outputs(spark, folder):
+    """Port calls, archive and rejects read kept values, not kept messages."""
+    pipeline = Pipeline.from_dir(spark, folder).port_call_pipeline()
+    pipeline.share_extraction()
+    above = [_plan(df).split("InMemoryRelation")[0] for df in (pipeline.changes, pipeline.changes_of(PORT_CALLS))]
+    assert not any("zip_with" in plan for plan in above)
+    assert pipeline.rejects().count() == 4  # both messages, in both passes
+    pipeline.release()
+
+
 def test_values_are_not_searched_for_by_column(spark, folder):
     pipeline = Pipeline.from_dir(spark, folder).port_call_pipeline()
     plan = _plan(pipeline.accepted_changes(PORT_CALLS)).split("Initial Plan")[0]
