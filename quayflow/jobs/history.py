@@ -6,6 +6,7 @@ Every function takes a SparkSession and the folder holding the input tables.
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from quayflow.jobs.port_calls import case_filter, port_call_pipeline, read_base, rule_cases, valid_date
 from quayflow.operators.fold import apply_ordered_changes
 from quayflow.plans.pipeline import PORT_CALLS, Pipeline
-from quayflow.plans.rules import Rules, without_cases
+from quayflow.plans.rules import Rules, passes_into, without_cases
 from quayflow.session import work_dir
 
 
@@ -40,9 +41,10 @@ def compare_rules(pipeline: Pipeline, changed: Rules) -> DataFrame:
 
     The changed rules must cut messages in the same way and make the same inserts; the
     messages are extracted once and replayed twice."""
-    pipeline.share_extraction()
+    pipeline = replace(pipeline, rules=passes_into(pipeline.rules, PORT_CALLS), _cache={})
+    pipeline.share_passes()
     other = Pipeline(pipeline.spark, pipeline.broker, changed, pipeline.n_id_buckets, pipeline.fold_partitions)
-    other.__dict__["passes"] = pipeline.passes
+    other.__dict__ |= {"passes": pipeline.passes, "splits": pipeline.splits}
     return differing_values(pipeline.port_calls(), other.port_calls(), ("value_now", "value_changed"))
 
 
