@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from quayflow.jobs.messages import arrival_lag_quantiles
 from quayflow.plans.extract import render_statement
-from quayflow.plans.pipeline import PORT_CALLS, Pipeline, table_path
+from quayflow.plans.pipeline import PORT_CALL_SCHEMA, PORT_CALLS, Pipeline, table_path
 from quayflow.plans.plain_rules import logged_statements
 from quayflow.sources.broker import EDI_MESSAGES_SCHEMA
+from quayflow.streaming.jobs import PortCallBatchWriter, StreamPaths
 
 
 def _plan(df) -> str:
@@ -100,3 +101,13 @@ def test_values_are_not_searched_for_by_column(spark, folder):
     plan = _plan(pipeline.accepted_changes(PORT_CALLS)).split("Initial Plan")[0]
     assert plan.count("array_position(") <= 1  # the key
     pipeline.release()
+
+
+def test_a_bucket_is_written_as_one_file(spark, tmp_path):
+    """However many tasks hold rows of it."""
+    rows = spark.range(1, 81, 1, 8).selectExpr("id", "concat('V', id % 3) AS vslname")
+    rows = rows.selectExpr(*[f.name if f.name in rows.columns else f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in PORT_CALL_SCHEMA])
+    doc = {"buckets": {}}
+    PortCallBatchWriter(None, StreamPaths(str(tmp_path)))._write(spark, rows, "false", 0, doc)
+    assert doc["max_id"] == 80
+    assert len(list(tmp_path.glob("snapshots/batch=0/bucket=*/*.parquet"))) == len(doc["buckets"])
